@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators import conversation, ingest, reports, summary
+from chatledger.operators import conversation, feedops, ingest, reports, summary
 from chatledger.session import prepare
 from chatledger.sources.tables import read_feed, read_messages, read_orders
 
@@ -251,3 +251,30 @@ def unanswered_waits(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's conversation as one ordered list."""
     return conversation.conversation_timelines(_messages(spark, folder))
+
+
+# --- raw feed deliveries ------------------------------------------------------------
+
+
+def dedup_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One feed row per broker message id."""
+    prepare(spark)
+    return feedops.dedup_redeliveries(read_feed(spark, folder))
+
+
+def republished_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads published under two or more broker ids."""
+    prepare(spark)
+    return feedops.republished_payloads(read_feed(spark, folder))
+
+
+def order_record_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """When order records arrive relative to their messages."""
+    prepare(spark)
+    return feedops.order_record_arrival(_feed_classified(spark, folder))
+
+
+def feed_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late messages reach the broker, by bucket."""
+    prepare(spark)
+    return feedops.feed_arrival_lateness(_feed_classified(spark, folder))
