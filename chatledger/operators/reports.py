@@ -371,3 +371,22 @@ def messages_with_city(messages: DataFrame, orders: DataFrame) -> DataFrame:
     return messages.join(orders.select("orderId", "cityCode"), "orderId", "inner").select(
         *MESSAGE_COLUMNS, "cityCode"
     )
+
+
+def message_windows(messages: DataFrame, minutes: int = 5) -> DataFrame:
+    """Messages per tumbling window of send time (aligned to UTC midnight) and side."""
+    return (
+        messages.where(F.col(TS).isNotNull())
+        .select(F.window(TS, f"{minutes} minutes").alias("w"), F.explode(roles.sides()).alias("side"))
+        .groupBy("w", "side")
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "side", "messages")
+    )
+
+
+def publish_rate(feed: DataFrame) -> DataFrame:
+    """Deliveries and distinct published message ids per minute of publish time."""
+    per_id = feed.groupBy(F.date_trunc("minute", "publishTime").alias("minute"), "messageId").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_id.groupBy("minute").agg(F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("published"))

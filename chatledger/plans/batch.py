@@ -278,3 +278,27 @@ def feed_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late messages reach the broker, by bucket."""
     prepare(spark)
     return feedops.feed_arrival_lateness(_feed_classified(spark, folder))
+
+
+def message_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute message counts by side over the routed feed messages."""
+    prepare(spark)
+    return reports.message_windows(ingest.messages_of(_feed_classified(spark, folder)))
+
+
+def publish_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries and distinct publishes per minute."""
+    prepare(spark)
+    return reports.publish_rate(read_feed(spark, folder))
+
+
+def feed_unanswered_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Unanswered customer waits over the routed feed messages."""
+    prepare(spark)
+    return conversation.unanswered_waits(ingest.messages_of(_feed_classified(spark, folder)))
+
+
+def feed_chat_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat bursts over the routed feed messages."""
+    prepare(spark)
+    return conversation.chat_bursts(ingest.messages_of(_feed_classified(spark, folder)))
