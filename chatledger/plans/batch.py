@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators import conversation, feedops, ingest, reports, summary
-from chatledger.session import prepare
+from chatledger.operators import conversation, feedops, graph, ingest, models, reports, sketches, summary
+from chatledger.session import prepare, shared_root
 from chatledger.sources.tables import read_feed, read_messages, read_orders
 
 
@@ -302,3 +302,51 @@ def feed_chat_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Chat bursts over the routed feed messages."""
     prepare(spark)
     return conversation.chat_bursts(ingest.messages_of(_feed_classified(spark, folder)))
+
+
+# --- sketches, samples and graphs ---------------------------------------------------
+
+
+def heavy_hitter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with at least one percent of all messages."""
+    return sketches.heavy_hitter_orders(_messages(spark, folder))
+
+
+def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct writing customers per city and day."""
+    return sketches.approx_daily_active_customers(_messages(spark, folder), read_orders(spark, folder))
+
+
+def sample_conversations(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded sample of whole conversations."""
+    return sketches.sample_conversations(_messages(spark, folder), rate, seed)
+
+
+def person_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of who messaged whom."""
+    shared_root(spark)
+    return graph.person_graph_components(_messages(spark, folder))
+
+
+def stage_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Damped stationary weight of each stage in the transition graph."""
+    shared_root(spark)
+    return graph.stage_flow_rank(conversation.stage_transitions(_messages(spark, folder)))
+
+
+# --- models ---------------------------------------------------------------------------
+
+
+def first_response_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out conversations with predicted first-response delay."""
+    return models.first_response_delay_model(_messages(spark, folder), read_orders(spark, folder))
+
+
+def conversation_outcome_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out conversations with the predicted chance of a bad outcome."""
+    return models.conversation_outcome_classifier(_messages(spark, folder), read_orders(spark, folder))
+
+
+def courier_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers with their behaviour cluster."""
+    return models.courier_behavior_clusters(_messages(spark, folder))
