@@ -53,11 +53,16 @@ def misra_gries(column: str, k: int):
             rows += len(values)
             counts = values.value_counts(dropna=False)
             counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": counters.index.astype("Int64"), "count": counters.values.astype("int64")})
-        out["rows"] = 0
-        # One extra row carries the partition's row count.
-        out = pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
-        yield out.astype({"item": "Int64", "count": "int64", "rows": "int64"})
+        # One extra row with a null item carries the partition's row count.
+        items = pd.array(list(counters.index) + [None], dtype="Int64")
+        counts = list(counters.values) + [0]
+        yield pd.DataFrame(
+            {
+                "item": items,
+                "count": pd.array(counts, dtype="int64"),
+                "rows": pd.array([0] * len(counters) + [rows], dtype="int64"),
+            }
+        )
 
     return summarize
 

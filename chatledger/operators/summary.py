@@ -124,3 +124,72 @@ FROM m JOIN o ON m.orderId = o.orderId
 def summary_sql(messages_table: str, orders_table: str) -> str:
     """:data:`SUMMARY_VIEW_SQL` over the two named tables."""
     return SUMMARY_VIEW_SQL.format(messages=messages_table, orders=orders_table)
+
+
+def summarize_routed(routed: DataFrame) -> DataFrame:
+    """The summary from one frame holding both routes, tagged by ``route``.
+
+    The input (for example freshly parsed feed rows) is read once:
+
+    1. one aggregation keyed by (orderId, route, city of order rows) gives
+       every order's message state and its per-city copies (map-side
+       combined, so a hot order costs one row per task);
+    2. a second, small aggregation by orderId puts the message state next to
+       the list of (city, copies) of that order - at most one entry per
+       distinct city of the order;
+    3. the list is exploded into one summary row per city.
+    """
+    is_message = F.col("route") == F.lit("message")
+    courier = roles.is_courier()
+    customer = roles.is_customer()
+    ts = F.col(TS)
+    grouped = routed.groupBy(
+        "orderId", "route", F.when(~is_message, F.col("cityCode")).alias("cityCode")
+    ).agg(
+        F.min(F.when(courier, ts)).alias("first_courier_message"),
+        F.min(F.when(customer, ts)).alias("first_customer_message"),
+        F.count_if(courier).alias("courier_rows"),
+        F.count_if(customer).alias("customer_rows"),
+        F.min(F.when(roles.opens_chat(), F.col("senderAppType"))).alias("opener_sender"),
+        F.min(ts).alias("conversation_started_at"),
+        F.max(ts).alias("last_message_time"),
+        latest_struct().alias("latest"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    state_cols = [
+        "first_courier_message",
+        "first_customer_message",
+        "courier_rows",
+        "customer_rows",
+        "opener_sender",
+        "conversation_started_at",
+        "last_message_time",
+        "latest",
+    ]
+    message_row = F.col("route") == F.lit("message")
+    per_order = grouped.groupBy("orderId").agg(
+        F.max(F.when(message_row, F.struct(*state_cols))).alias("_state"),
+        F.collect_list(F.when(~message_row, F.struct("cityCode", "copies"))).alias("_cities"),
+    )
+    exploded = per_order.where(F.col("_state").isNotNull()).select(
+        "orderId", "_state.*", F.explode("_cities").alias("_city")
+    )
+    return finish(exploded.select("*", "_city.cityCode", "_city.copies")).select(*SUMMARY_COLUMNS)
+
+
+def tag_landed(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Landed tables as one routed frame (``route`` plus all columns)."""
+    from chatledger.schema import MESSAGE_SCHEMA, ROUTED_COLUMNS
+
+    msg = messages.select(
+        F.lit("message").alias("route"), *MESSAGE_SCHEMA.fieldNames(), F.lit(None).cast("string").alias("cityCode")
+    )
+    order = orders.select(
+        F.lit("order").alias("route"),
+        *[
+            (F.col(f.name) if f.name == "orderId" else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in MESSAGE_SCHEMA.fields
+        ],
+        F.col("cityCode"),
+    )
+    return msg.unionByName(order).select(*ROUTED_COLUMNS)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.operators import conversation, feedops, graph, ingest, models, reports, sketches, summary
-from chatledger.session import prepare, shared_root
+from chatledger.session import balanced, prepare, shared_root
 from chatledger.sources.tables import read_feed, read_messages, read_orders
 
 
 def _feed_classified(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.classify_feed(read_feed(spark, folder))
+    return ingest.classify_feed(balanced(read_feed(spark, folder)))
 
 
 # --- conversation summaries -------------------------------------------------
@@ -32,17 +32,15 @@ def conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def feed_conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Parse and route the raw feed, then summarize the routed rows."""
     prepare(spark)
-    classified = _feed_classified(spark, folder)
-    return summary.summarize(ingest.messages_of(classified), ingest.orders_of(classified))
+    return summary.summarize_routed(ingest.routed_of(_feed_classified(spark, folder)))
 
 
 def combined_conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary over landed history plus the rows routed from the feed."""
     prepare(spark)
-    classified = _feed_classified(spark, folder)
-    messages = read_messages(spark, folder).unionByName(ingest.messages_of(classified))
-    orders = read_orders(spark, folder).unionByName(ingest.orders_of(classified))
-    return summary.summarize(messages, orders)
+    landed = summary.tag_landed(read_messages(spark, folder), read_orders(spark, folder))
+    routed = ingest.routed_of(_feed_classified(spark, folder))
+    return summary.summarize_routed(landed.unionByName(routed))
 
 
 # --- feed routing -----------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -30,6 +30,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over the cluster's cores before CPU-heavy work.
+
+    A feed stored in few large files arrives in few partitions; parsing it
+    would then use few cores. Such input is shuffled round-robin to the
+    default parallelism first. Input that already has enough partitions (the
+    normal case for large data) is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -123,3 +123,15 @@ def test_view_sql_equals_dataframe(spark, odd_dir):
     via_sql = spark.sql(summary.summary_sql("summary_test_messages", "summary_test_orders"))
     via_df = summary.summarize(read_messages(spark, odd_dir), read_orders(spark, odd_dir))
     assert_same_rows(spark_rows(via_sql), spark_rows(via_df), "summary view SQL")
+
+
+def test_one_pass_summary_equals_two_input_summary(spark, odd_dir):
+    from chatledger.sources.tables import read_messages, read_orders
+    from tests.compare import assert_same_rows, spark_rows
+
+    m, o = read_messages(spark, odd_dir), read_orders(spark, odd_dir)
+    assert_same_rows(
+        spark_rows(summary.summarize_routed(summary.tag_landed(m, o))),
+        spark_rows(summary.summarize(m, o)),
+        "summarize_routed",
+    )
