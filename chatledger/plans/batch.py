@@ -348,3 +348,8 @@ def conversation_outcome_classifier(spark: SparkSession, folder: str) -> DataFra
 def courier_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Couriers with their behaviour cluster."""
     return models.courier_behavior_clusters(_messages(spark, folder))
+
+
+def customer_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer waits without a courier reply within ten minutes, over landed messages."""
+    return conversation.unanswered_waits(_messages(spark, folder))
