@@ -38,8 +38,13 @@ def balanced(df: DataFrame) -> DataFrame:
     default parallelism first. Input that already has enough partitions (the
     normal case for large data) is left as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

@@ -418,16 +418,83 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def start_bursts(stream: DataFrame, root: str, checkpoint: str, gap_seconds: int = 1800, **options) -> StreamingQuery:
-    """Chat bursts per order, kept current as late messages extend or merge bursts."""
-    init_epochs(stream.sparkSession, f"{root}/touched", T.StructType([T.StructField("orderId", T.LongType())]))
-    return _start_per_order(
-        stream, root, checkpoint, lambda m: conversation.chat_bursts(m, gap_seconds), BURST_SCHEMA, **options
-    )
+class BucketStore:
+    """Per-order rows stored as versioned buckets: ``root/epoch=<e>/bucket=<b>``.
+
+    Writing a batch rewrites only the buckets it touches, as version ``e``;
+    reading takes the newest version of every bucket. Reading versions below
+    ``e`` only makes a retried batch ignore its own earlier attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int = 64):
+        self.spark, self.root, self.schema, self.buckets = spark, root, schema, buckets
+        self.stored = T.StructType(
+            list(schema.fields) + [T.StructField(EPOCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+        )
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, _bucket(self.buckets))
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        (
+            df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(EPOCH, BUCKET)
+            .parquet(self.root)
+        )
+
+    def current(self, before_epoch: int | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.stored).parquet(self.root)
+        if before_epoch is not None:
+            rows = rows.where(F.col(EPOCH) < F.lit(before_epoch))
+        newest = rows.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH))
+        # At most one row per bucket.
+        return rows.join(F.broadcast(newest), [BUCKET, EPOCH]).drop(EPOCH)
+
+    def init(self) -> None:
+        self.spark.createDataFrame([], self.stored).write.mode("append").partitionBy(EPOCH, BUCKET).parquet(self.root)
+
+
+def start_bursts(
+    stream: DataFrame, root: str, checkpoint: str, gap_seconds: int = 1800, buckets: int = 64, **options
+) -> StreamingQuery:
+    """Chat bursts per order kept as state and merged with each micro-batch.
+
+    The state is the current burst intervals of every order (far fewer rows
+    than messages). A batch turns its messages into bursts, then merges them
+    with the stored bursts of the touched buckets; a late message can extend
+    a burst or join two of them. Only touched buckets are rewritten.
+    """
+    spark = stream.sparkSession
+    store = BucketStore(spark, root, BURST_SCHEMA, buckets)
+    store.init()
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        messages = (
+            ingest.messages_of(ingest.classify_feed(batch))
+            .where(F.col("messageSentTime").isNotNull())
+            .select("orderId", "messageSentTime")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        fresh = store.bucket_of(conversation.chat_bursts(messages, gap_seconds)).persist(StorageLevel.MEMORY_AND_DISK)
+        messages.unpersist()
+        try:
+            touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            stored = store.current(epoch).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            merged = conversation.merge_bursts(stored.unionByName(fresh.drop(BUCKET)), gap_seconds)
+            store.write(store.bucket_of(merged), epoch)
+        finally:
+            fresh.unpersist()
+
+    return start(_feed_columns(stream), sink, checkpoint, **options)
 
 
 def read_bursts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_per_order(spark, root, BURST_SCHEMA)
+    return BucketStore(spark, root, BURST_SCHEMA).current().drop(BUCKET)
 
 
 def start_alerts(stream: DataFrame, root: str, checkpoint: str, wait_seconds: int = 600, **options) -> StreamingQuery:
