@@ -1,0 +1,54 @@
+"""The load generator's rules, and the literal join form of the summary."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from pyspark.sql import functions as F
+
+from chatledger.operators import generate, ingest, summary
+from chatledger.sources.tables import read_messages, read_orders
+from tests.compare import assert_same_rows, spark_rows
+
+
+def test_generated_conversations_follow_the_rules(spark):
+    messages, orders = generate.generate_conversations(spark, 500, seed=11)
+    msgs = messages.collect()
+    ords = orders.collect()
+    assert len(ords) == 500 and len({o.orderId for o in ords}) == 500
+    assert all(10_000_000 <= o.orderId <= 99_999_999 and o.cityCode in generate.CITIES for o in ords)
+    by_order = defaultdict(list)
+    for m in msgs:
+        by_order[m.orderId].append(m)
+    assert set(by_order) == {o.orderId for o in ords}
+    for chat in by_order.values():
+        chat.sort(key=lambda m: m.messageSentTime)
+        assert 2 <= len(chat) <= 5
+        assert [m.chatStartedByMessage for m in chat] == [True] + [False] * (len(chat) - 1)
+        senders = [m.senderAppType for m in chat]
+        assert all(a != b for a, b in zip(senders, senders[1:]))
+        for a, b in zip(chat, chat[1:]):
+            assert 1 <= (b.messageSentTime - a.messageSentTime).total_seconds() <= 60
+        for m in chat:
+            assert m.orderStage in generate.STAGE_DRAW
+            if m.senderAppType == generate.COURIER_APP:
+                assert (m.fromId, m.toId) == (m.courierId, m.customerId)
+            else:
+                assert (m.fromId, m.toId) == (m.customerId, m.courierId)
+    again, _ = generate.generate_conversations(spark, 500, seed=11)
+    assert sorted(spark_rows(again)) == sorted(tuple(m) for m in msgs)
+
+
+def test_wire_lines_reingest_to_the_generated_rows(spark):
+    messages, orders = generate.generate_conversations(spark, 200, seed=5)
+    lines = generate.wire_lines(messages, orders).select(F.col("value").alias("payload"))
+    classified = ingest.classify_feed(lines)
+    assert_same_rows(spark_rows(ingest.messages_of(classified)), spark_rows(messages), "messages")
+    assert_same_rows(spark_rows(ingest.orders_of(classified)), spark_rows(orders), "orders")
+
+
+def test_join_form_equals_aggregate_form(spark, odd_dir):
+    m, o = read_messages(spark, odd_dir), read_orders(spark, odd_dir)
+    assert_same_rows(spark_rows(summary.summarize_by_join(m, o)), spark_rows(summary.summarize(m, o)), "join form")
+    gm, go = generate.generate_conversations(spark, 300, seed=2)
+    assert_same_rows(spark_rows(summary.summarize_by_join(gm, go)), spark_rows(summary.summarize(gm, go)), "generated")
