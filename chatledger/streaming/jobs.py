@@ -366,27 +366,38 @@ def read_dedup(spark: SparkSession, root: str) -> DataFrame:
 # --- per-order results recomputed for touched orders -----------------------------------
 
 
-def _start_per_order(stream: DataFrame, root: str, checkpoint: str, compute, out_schema, **options) -> StreamingQuery:
+def _start_per_order(
+    stream: DataFrame, root: str, checkpoint: str, compute, out_schema, buckets: int = 64, **options
+) -> StreamingQuery:
     """Land each batch's messages, then recompute ``compute`` for the touched orders.
 
-    The result change log holds, per batch, the complete current rows of
-    every order the batch touched; the newest batch of an order wins.
+    Landed messages are stored by (epoch, order bucket), so a batch reads
+    back only the buckets it touches (partition pruning on a bounded list of
+    bucket numbers). The result change log holds, per batch, the complete
+    current rows of every order the batch touched; the newest batch of an
+    order wins.
     """
     spark = stream.sparkSession
-    msg_path, out_path = f"{root}/messages", f"{root}/results"
-    init_epochs(spark, msg_path, MESSAGE_SCHEMA)
+    msg_store = BucketStore(spark, f"{root}/messages", MESSAGE_SCHEMA, buckets)
+    msg_store.init()
+    out_path = f"{root}/results"
     init_epochs(spark, out_path, out_schema)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        messages = ingest.messages_of(ingest.classify_feed(batch))
-        write_epoch(messages, msg_path, epoch)
-        landed = read_epochs(spark, msg_path, MESSAGE_SCHEMA).where(F.col(EPOCH) <= F.lit(epoch))
-        touched = landed.where(F.col(EPOCH) == F.lit(epoch)).select("orderId").distinct()
-        history = landed.join(touched, "orderId", "left_semi").select(*MESSAGE_COLUMNS)
+        messages = msg_store.bucket_of(ingest.messages_of(ingest.classify_feed(batch)))
+        msg_store.write(messages, epoch)
+        landed = spark.read.schema(msg_store.stored).parquet(msg_store.root).where(F.col(EPOCH) <= F.lit(epoch))
+        now = landed.where(F.col(EPOCH) == F.lit(epoch))
+        touched_buckets = [r[BUCKET] for r in now.select(BUCKET).distinct().collect()]
+        if not touched_buckets:
+            return
+        nearby = landed.where(F.col(BUCKET).isin(touched_buckets))
+        touched = now.select("orderId").distinct()
+        history = nearby.join(touched, "orderId", "left_semi").select(*MESSAGE_COLUMNS)
         write_epoch(compute(history), out_path, epoch)
         # Orders touched now but without result rows still need a marker so
         # older rows of theirs stop counting.
-        write_epoch(touched.select("orderId"), f"{root}/touched", epoch)
+        write_epoch(touched, f"{root}/touched", epoch)
 
     return start(_feed_columns(stream), sink, checkpoint, **options)
 
