@@ -353,3 +353,8 @@ def courier_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def customer_waits(spark: SparkSession, folder: str) -> DataFrame:
     """Customer waits without a courier reply within ten minutes, over landed messages."""
     return conversation.unanswered_waits(_messages(spark, folder))
+
+
+def conversation_timeline_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's conversation as ordered pages of at most 10,000 messages."""
+    return conversation.conversation_timeline_pages(_messages(spark, folder))
