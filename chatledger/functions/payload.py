@@ -63,12 +63,16 @@ def field(m: Column, key: str, default: str | None = None) -> Column:
     """Value text of ``key``; ``default`` only when the key is absent.
 
     An explicit JSON null stays null. The default is text so that a later
-    ``try_cast`` handles it like any received value.
+    ``try_cast`` handles it like any received value. The key-presence test
+    runs only for a null lookup of a key that has a default, so the common
+    case is a single lookup.
     """
-    present = F.map_contains_key(m, key)
-    return F.when(present, F.element_at(m, F.lit(key))).otherwise(
-        F.lit(default).cast("string")
-    )
+    value = F.element_at(m, F.lit(key))
+    if default is None:
+        return value
+    return F.when(value.isNotNull(), value).when(
+        F.map_contains_key(m, key), F.lit(None).cast("string")
+    ).otherwise(F.lit(default))
 
 
 def to_id(text: Column) -> Column:

@@ -55,14 +55,19 @@ def parse(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     one trailing comma allowed), ``not_object`` for other valid JSON and
     ``malformed`` for everything else, including a leading byte-order mark.
     """
-    m = P.parse_object(P.object_text(F.col(payload_col)))
+    # The framed text is computed once in a (code-generated) projection; the
+    # explode of a one-element array keeps the parse from being copied into
+    # later filters.
+    framed = feed.select("*", P.object_text(F.col(payload_col)).alias("_text"))
     status = (
         F.when(F.col("_m").isNotNull(), F.lit(OBJECT))
         .when(P.is_json_non_object(P.trim_json(F.col(payload_col))), F.lit(NOT_OBJECT))
         .otherwise(F.lit(MALFORMED))
     )
-    return feed.select("*", F.explode(F.array(m)).alias("_m")).withColumn(
-        "_status", status
+    return (
+        framed.select("*", F.explode(F.array(P.parse_object(F.col("_text")))).alias("_m"))
+        .drop("_text")
+        .withColumn("_status", status)
     )
 
 
