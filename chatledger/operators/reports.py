@@ -15,6 +15,9 @@ from chatledger.functions.timeutil import utc_date, whole_seconds_between
 
 TS = "messageSentTime"
 
+# Hash slices per city for the first stage of a per-city top-k.
+TOP_K_SLICES = 64
+
 
 # --- reports over summary rows ----------------------------------------------
 
@@ -151,9 +154,16 @@ def top_busy_couriers(messages: DataFrame, orders: DataFrame, top: int = 10) ->
         .groupBy(F.col("cityCode").alias("city_code"), "courierId")
         .agg(F.sum("n").alias("messages"))
     )
-    w = Window.partitionBy("city_code").orderBy(F.col("messages").desc(), F.col("courierId").asc())
+    rank_order = [F.col("messages").desc(), F.col("courierId").asc()]
+    # Two-stage top-k: a busy city's couriers are first ranked within hash
+    # slices of the city and only each slice's top survives, so no task
+    # ranks all couriers of one city.
+    slice_ = F.pmod(F.xxhash64("courierId"), F.lit(TOP_K_SLICES))
+    local = Window.partitionBy("city_code", slice_).orderBy(*rank_order)
+    survivors = per_city.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= top).drop("_r")
+    w = Window.partitionBy("city_code").orderBy(*rank_order)
     return (
-        per_city.withColumn("courier_rank", F.row_number().over(w))
+        survivors.withColumn("courier_rank", F.row_number().over(w))
         .where(F.col("courier_rank") <= top)
         .select("city_code", "courier_rank", "courierId", "messages")
     )
