@@ -39,3 +39,17 @@ def read_orders(spark: SparkSession, folder: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines (or any text) files as one ``value`` row per line."""
     return spark.read.text(path)
+
+
+def read_jsonl_feed(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files as feed rows: one ``payload`` per line, no broker columns.
+
+    Lines are kept as text and parsed by the ingest rules, so a malformed
+    line becomes a reject instead of failing the read.
+    """
+    lines = read_text_lines(spark, path).select(F.col("value").alias("payload"))
+    return lines.select(
+        F.lit(None).cast("bigint").alias("messageId"),
+        F.lit(None).cast("timestamp").alias("publishTime"),
+        "payload",
+    )

@@ -11,7 +11,7 @@ from chatledger.plans import batch, landing
 from chatledger.schema import MESSAGE_COLUMNS
 from chatledger.session import run_folder
 from chatledger.sources import sinks
-from chatledger.sources.tables import read_feed, read_messages, read_orders
+from chatledger.sources.tables import read_feed, read_jsonl_feed, read_messages, read_orders
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -59,9 +59,10 @@ def test_archive_round_trip(spark, odd_dir):
 
 
 def test_export_lines_reingest_to_the_same_rows(spark, odd_dir):
-    lines = spark_rows(landing.export_jsonl(spark, odd_dir))
-    feed = spark.createDataFrame([(v,) for (v,) in lines], "payload string")
-    classified = ingest.classify_feed(feed)
+    root = run_folder(spark, "export-test")
+    sinks.write_text(sinks.json_lines(read_messages(spark, odd_dir), read_orders(spark, odd_dir)), f"{root}/lines")
+    classified = ingest.classify_feed(read_jsonl_feed(spark, f"{root}/lines"))
+    assert ingest.rejects_of(classified).count() == 0
     assert_same_rows(spark_rows(ingest.messages_of(classified)), spark_rows(read_messages(spark, odd_dir)), "messages")
     assert_same_rows(spark_rows(ingest.orders_of(classified)), spark_rows(read_orders(spark, odd_dir)), "orders")
 
