@@ -105,15 +105,22 @@ def classify(parsed: DataFrame) -> DataFrame:
     any_message_error = F.greatest(*[e.cast("int") for e in errors]) == 1
     order_error = P.fails(raw_order, typed["orderId"])
 
-    return parsed.select(
-        "*",
+    added = [
         *[typed[k].alias(k) for k in MESSAGE_COLUMNS],
         city.alias("cityCode"),
         (message_candidate & ~any_message_error).alias("_to_message"),
         (order_candidate & ~order_error).alias("_to_order"),
         (message_candidate & any_message_error).alias("_message_error"),
         (order_candidate & order_error).alias("_order_error"),
-    )
+    ]
+    projected = parsed.select("*", *added)
+    names = [c for c in projected.columns if c not in parsed.columns]
+    # The conversions are computed once, in a code-generated projection. The
+    # explode of a one-element array after it stops the optimizer from
+    # copying them into the route filters that follow.
+    return projected.select(
+        *parsed.columns, F.explode(F.array(F.struct(*[F.col(c) for c in names]))).alias("_c")
+    ).select(*parsed.columns, *[F.col(f"_c.{c}").alias(c) for c in names])
 
 
 def classify_feed(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
