@@ -185,6 +185,68 @@ def merge_city_state(state: DataFrame) -> DataFrame:
     return state.groupBy("orderId", "cityCode").agg(F.sum("copies").alias("copies"))
 
 
+VERSIONS = "_versions"  # manifest folder; Spark skips names starting with "_" when reading data
+
+
+def write_versions(df: DataFrame, root: str, epoch: int, buckets: list[int] | None) -> None:
+    """Write ``df`` as partitions ``epoch=<epoch>/bucket=<b>`` of ``root``.
+
+    With ``buckets`` given, the manifest records that version ``epoch`` now
+    holds the complete rows of those buckets (an empty bucket included), so
+    readers can go straight to the newest partitions.
+    """
+    (
+        df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EPOCH, BUCKET)
+        .parquet(root)
+    )
+    if buckets is not None:
+        spark = df.sparkSession
+        (
+            spark.createDataFrame([(int(b), int(epoch)) for b in buckets], VERSION_SCHEMA)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(EPOCH)
+            .parquet(f"{root}/{VERSIONS}")
+        )
+
+
+VERSION_SCHEMA = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField(EPOCH, T.LongType())])
+
+
+def init_versions(spark: SparkSession, root: str) -> None:
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").partitionBy(EPOCH).parquet(f"{root}/{VERSIONS}")
+
+
+def read_newest(spark: SparkSession, root: str, stored: T.StructType, before_epoch: int | None = None) -> DataFrame:
+    """The newest version of every bucket, reading only those partitions.
+
+    The manifest holds one small row per (bucket, version); the newest
+    version per bucket (at most one row per bucket) becomes a partition
+    filter, so old versions are never scanned. ``before_epoch`` ignores
+    versions from that batch on, as a retried batch must.
+    """
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/{VERSIONS}")
+    if before_epoch is not None:
+        versions = versions.where(F.col(EPOCH) < F.lit(before_epoch))
+    newest = versions.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH)).collect()
+    rows = spark.read.schema(stored).parquet(root)
+    if not newest:
+        return rows.where(F.lit(False)).drop(EPOCH)
+    by_epoch: dict[int, list[int]] = {}
+    for r in newest:
+        by_epoch.setdefault(r[EPOCH], []).append(r[BUCKET])
+    wanted = None
+    for e, bs in by_epoch.items():
+        cond = (F.col(EPOCH) == F.lit(e)) & F.col(BUCKET).isin(bs)
+        wanted = cond if wanted is None else wanted | cond
+    return rows.where(wanted).drop(EPOCH)
+
+
 class SummaryTable:
     """A keyed summary table stored as versioned buckets of orders.
 
@@ -202,15 +264,8 @@ class SummaryTable:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def _write(self, df: DataFrame, part: str, epoch: int) -> None:
-        (
-            df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH, BUCKET)
-            .parquet(self._path(part))
-        )
+    def _write(self, df: DataFrame, part: str, epoch: int, buckets: list[int]) -> None:
+        write_versions(df, self._path(part), epoch, buckets)
 
     def _schema(self, part: str) -> T.StructType:
         base = {"message_state": self.msg_schema, "city_state": self.city_schema}.get(part)
@@ -221,20 +276,16 @@ class SummaryTable:
         )
 
     def _current(self, part: str, before_epoch: int | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self._schema(part)).parquet(self._path(part))
-        if before_epoch is not None:
-            rows = rows.where(F.col(EPOCH) < F.lit(before_epoch))
-        newest = rows.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH))
-        # One row per bucket: bounded by the bucket count.
-        return rows.join(F.broadcast(newest), [BUCKET, EPOCH])
+        return read_newest(self.spark, self._path(part), self._schema(part), before_epoch)
 
     def seed(self, messages: DataFrame, orders: DataFrame) -> None:
         """Initial load from landed history as version -1 of every bucket."""
         msg = summary.message_aggregates(messages).withColumn(BUCKET, _bucket(self.buckets))
         city = summary.order_copies(orders).withColumn(BUCKET, _bucket(self.buckets))
-        self._write(msg, "message_state", -1)
-        self._write(city, "city_state", -1)
-        self._write(self._finish(msg, city), "summary", -1)
+        every = list(range(self.buckets))
+        self._write(msg, "message_state", -1, every)
+        self._write(city, "city_state", -1, every)
+        self._write(self._finish(msg, city), "summary", -1, every)
 
     def _finish(self, msg: DataFrame, city: DataFrame) -> DataFrame:
         return summary.finish(msg.drop(BUCKET).join(city.drop(BUCKET), "orderId")).select(
@@ -247,11 +298,12 @@ class SummaryTable:
         bo = summary.order_copies(orders).withColumn(BUCKET, _bucket(self.buckets))
         touched = bm.select(BUCKET).union(bo.select(BUCKET)).distinct().persist()
         try:
-            if touched.isEmpty():
+            touched_list = [r[BUCKET] for r in touched.collect()]
+            if not touched_list:
                 return
-            keep = F.broadcast(touched)
-            cur_msg = self._current("message_state", epoch).join(keep, BUCKET).drop(EPOCH)
-            cur_city = self._current("city_state", epoch).join(keep, BUCKET).drop(EPOCH)
+            keep = F.col(BUCKET).isin(touched_list)
+            cur_msg = self._current("message_state", epoch).where(keep)
+            cur_city = self._current("city_state", epoch).where(keep)
             msg = merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET))).withColumn(
                 BUCKET, _bucket(self.buckets)
             )
@@ -260,9 +312,9 @@ class SummaryTable:
             )
             msg = msg.persist(StorageLevel.MEMORY_AND_DISK)
             city = city.persist(StorageLevel.MEMORY_AND_DISK)
-            self._write(msg, "message_state", epoch)
-            self._write(city, "city_state", epoch)
-            self._write(self._finish(msg, city), "summary", epoch)
+            self._write(msg, "message_state", epoch, touched_list)
+            self._write(city, "city_state", epoch, touched_list)
+            self._write(self._finish(msg, city), "summary", epoch, touched_list)
             msg.unpersist()
             city.unpersist()
         finally:
@@ -446,26 +498,16 @@ class BucketStore:
     def bucket_of(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, _bucket(self.buckets))
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        (
-            df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH, BUCKET)
-            .parquet(self.root)
-        )
+    def write(self, df: DataFrame, epoch: int, buckets: list[int] | None = None) -> None:
+        """Write a batch; with ``buckets``, as the new complete version of them."""
+        write_versions(df, self.root, epoch, buckets)
 
     def current(self, before_epoch: int | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.stored).parquet(self.root)
-        if before_epoch is not None:
-            rows = rows.where(F.col(EPOCH) < F.lit(before_epoch))
-        newest = rows.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH))
-        # At most one row per bucket.
-        return rows.join(F.broadcast(newest), [BUCKET, EPOCH]).drop(EPOCH)
+        return read_newest(self.spark, self.root, self.stored, before_epoch)
 
     def init(self) -> None:
         self.spark.createDataFrame([], self.stored).write.mode("append").partitionBy(EPOCH, BUCKET).parquet(self.root)
+        init_versions(self.spark, self.root)
 
 
 def start_bursts(
@@ -497,7 +539,7 @@ def start_bursts(
                 return
             stored = store.current(epoch).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
             merged = conversation.merge_bursts(stored.unionByName(fresh.drop(BUCKET)), gap_seconds)
-            store.write(store.bucket_of(merged), epoch)
+            store.write(store.bucket_of(merged), epoch, touched)
         finally:
             fresh.unpersist()
 
