@@ -128,7 +128,7 @@ def with_measures(docs: DataFrame, vocabulary: str, text: str = "text") -> DataF
                 added = [pa.array(np.concatenate([p[c] for p in parts])) for c in (*COUNTS, *MEASURES)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*kept, *COUNTS, *MEASURES])
 
-    added = dict.fromkeys(COUNTS, "bigint") | dict.fromkeys(MEASURES, "double")
+    added = dict.fromkeys(COUNTS, "long") | dict.fromkeys(MEASURES, "double")
     return docs.mapInArrow(run, extended(docs.schema, added))
 
 

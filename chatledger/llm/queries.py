@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.llm import mixing, packing, quality, topk, toxicity, urlrules, warc
+from chatledger.llm import bytespans, jaccard, mixing, packing, quality, recompression, topk, toxicity, urlrules, warc
 from chatledger.session import run_folder, table_path
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -88,3 +88,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     pieces = packing.pack(read(spark, folder, "documents", "doc_id", "text"), tokenizer_file(BYTE_LEVEL_VOCABULARY))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 13 words and more that an earlier document has."""
+    cleaned = recompression.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 % of their 4-word shingles."""
+    return jaccard.similar_groups(read(spark, folder, "documents", "doc_id", "text"), words=4, percent=85)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 400 bytes that stands more than once."""
+    cleaned = bytespans.remove_repeated_bytes(read(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

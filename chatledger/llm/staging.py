@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,3 +42,23 @@ def extended(schema: StructType, added: dict[str, str]) -> StructType:
     for name, kind in added.items():
         result = result.add(name, kind)
     return result
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that rows equal in the first ``keys`` columns stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        columns = [batch.column(i).to_numpy() for i in range(keys)]
+        last = np.logical_and.reduce([c == c[-1] for c in columns])
+        cut = int(np.argmax(last))
+        joins = held and all(held[-1].column(i)[-1].as_py() == c[0] for i, c in enumerate(columns))
+        if cut == 0 and (joins or not held):
+            held.append(batch)
+            continue
+        held.append(batch.slice(0, cut))
+        yield pa.Table.from_batches(held).combine_chunks()
+        held = [batch.slice(cut)]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
