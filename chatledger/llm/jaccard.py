@@ -15,9 +15,10 @@ threshold, and only those are computed, in blocks:
    their sizes are discarded.
 4. Overlaps of the remaining pairs are counted exactly on the whole sets.
 
-Blocks first compare all nodes with one of them. Nodes found to be linked to
-the same one need not be compared again, so a large group of near copies does
-not give all its pairs.
+Blocks first give only as many pairs as connect all their nodes, the closest
+ones. Nodes that these links connect need no further comparison, so a large
+group of near copies does not give all its pairs; a second pass counts the
+pairs between nodes that are still apart.
 
 Defined cases: a null or empty text has an empty set and is linked with
 nothing; a text with fewer words than an n-gram has its whole word sequence as
@@ -41,9 +42,9 @@ from chatledger.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-# Counters of the frequency estimate, and how often a counter must be hit in one task to be reported.
+# Counters of the frequency estimate, and in how many parts they travel.
 COUNTERS = 1 << 22
-BUSY = 8
+COUNTER_SLICES = 64
 BLOCK_NODES = 1024
 BITS_PER_SHINGLE = 4
 
@@ -64,24 +65,34 @@ def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
             yield sums.ranges(np.array([a]), np.array([b])) if b > a else grams[:0]
 
 
-def _busy_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each counter, how frequent its n-grams are as a power of two; 0 where not notably."""
+def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """For each counter, how often its n-grams occur in all documents, as a power of two."""
+    width = COUNTERS // COUNTER_SLICES
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(COUNTERS, np.int32), 0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint16)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 for grams in shingle_sets(texts, words):
-                    counts[(grams % np.uint64(COUNTERS)).astype(np.int64)] += 1
-                    total += len(grams)
-        busy = np.flatnonzero(counts >= BUSY + 4 * total // COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(busy), pa.array(counts[busy].astype(np.int64))], ["counter", "hits"])
+                    at = (grams % np.uint64(COUNTERS)).astype(np.int64)
+                    counts[at] += counts[at] < 65535
+        if counts.any():
+            held = [part.tobytes() for part in counts.reshape(COUNTER_SLICES, width)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), pa.array(held)], ["slice", "counts"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+        levels = [np.log2(total + 1).astype(np.uint8).tobytes() for total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(levels, pa.binary())], ["slice", "levels"])
 
-    # At most one row per counter.
-    found = docs.mapInArrow(run, "counter long, hits long").groupBy("counter").agg(F.sum("hits").alias("hits")).toPandas()
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[found["counter"].to_numpy(int)] = np.log2(found["hits"].to_numpy(float)).astype(np.uint8)
-    return levels
+    counts = docs.mapInArrow(counted, "slice int, counts binary").repartition("slice")
+    levels = np.zeros((COUNTER_SLICES, width), np.uint8)
+    for row in counts.mapInArrow(summed, "slice int, levels binary").collect():  # a byte per counter
+        levels[row["slice"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(-1)
 
 
 def _parities(grams: np.ndarray) -> bytes:
@@ -93,7 +104,7 @@ def _parities(grams: np.ndarray) -> bytes:
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's size, name (equal for equal sets), parities and rarest members."""
-    levels = docs.sparkSession.sparkContext.broadcast(_busy_levels(docs.select("text"), words))
+    levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs.select("text"), words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,11 +166,12 @@ class _Overlaps:
             folded = [np.bitwise_xor.reduce(np.frombuffer(parities[i], np.uint64).reshape(-1, length // 8), axis=0) for i in rows]
             self.maps[length] = rows, np.stack(folded)
 
-    def possible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which of the row pairs (a, b) can be similar."""
+    def possible(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the row pairs (a, b) can be similar, and how far apart all are at least."""
         small, large = np.minimum(self.sizes[a], self.sizes[b]), np.maximum(self.sizes[a], self.sizes[b])
         result = 100 * small >= self.percent * large
         shorter = np.minimum(self.lengths[a], self.lengths[b])
+        apart = np.zeros(len(a), np.int64)
         for length in np.unique(shorter[result]).tolist():
             rows, maps = self.maps[length]
             at = np.flatnonzero(result & (shorter == length))
@@ -167,11 +179,36 @@ class _Overlaps:
             differ = np.bitwise_count(differ).sum(1, dtype=np.int64)
             # |A| + |B| = union + overlap, so this many members may be in one set only.
             result[at] = (100 + self.percent) * differ <= (100 - self.percent) * (small + large)[at]
-        return result
-
-
-def _candidates(blocks: DataFrame, nodes: DataFrame, percent: int, star: bool) -> DataFrame:
-    """Pairs of nodes that can be similar: with the first node of their block only if ``star``, else all.
+            apart[at] = differ
+        return result, apart
+
+
+def spanning_forest(a: np.ndarray, b: np.ndarray, apart: np.ndarray, count: int) -> np.ndarray:
+    """Which of the edges (a, b) among ``count`` nodes connect what all of them connect, the closest first."""
+    order = np.lexsort((b, a, apart))
+    tree = np.arange(count)
+    chosen = np.zeros(len(a), bool)
+    while True:
+        x, y = tree[a[order]], tree[b[order]]
+        order, x, y = order[x != y], x[x != y], y[x != y]
+        if not len(order):
+            return chosen
+        # Every tree takes its first edge. Two trees may take the same one; else there are no circles.
+        ends = np.stack([x, y], 1).reshape(-1)
+        trees, first = np.unique(ends, return_index=True)
+        edge = first // 2
+        chosen[order[edge]] = True
+        parent = np.arange(count)
+        parent[trees] = x[edge] + y[edge] - trees
+        mutual = parent[parent[trees]] == trees
+        parent[trees[mutual]] = np.minimum(trees[mutual], parent[trees[mutual]])
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        tree = parent[tree]
+
+
+def _candidates(blocks: DataFrame, nodes: DataFrame, percent: int, forest: bool) -> DataFrame:
+    """Pairs of nodes that can be similar; if ``forest``, of each block only as many as connect the same nodes.
 
     Nodes with equal ``label`` are known to be connected and are not compared.
     """
@@ -181,26 +218,23 @@ def _candidates(blocks: DataFrame, nodes: DataFrame, percent: int, star: bool) -
             gram, low, high, side, node, label, sizes = (table.column(i).to_numpy() for i in range(7))
             overlaps = _Overlaps(sizes, table.column(7).to_pylist(), percent)
             new = np.concatenate([[True], (gram[1:] != gram[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
-            starts = np.flatnonzero(new)
-            ends = np.append(starts[1:], len(gram))
-            group = np.cumsum(new) - 1
-            a, apart = np.arange(len(gram)), 0
+            ends = np.append(np.flatnonzero(new)[1:], len(gram))[np.cumsum(new) - 1]
+            a, shift, found = np.arange(len(gram)), 0, []
             while len(a):
-                if star:
-                    a, b = starts[group], a
-                else:
-                    apart += 1
-                    a = a[a + apart < ends[group[a]]]
-                    b = a + apart
+                shift += 1
+                a = a[a + shift < ends[a]]
+                b = a + shift
                 # Nodes of one side meet in that side's own block.
                 meet = (label[a] != label[b]) & ((side[a] != side[b]) | (low[a] == high[a]))
                 x, y = a[meet], b[meet]
-                good = overlaps.possible(x, y)
-                x, y = node[x[good]], node[y[good]]
-                if len(x):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-                if star:
-                    break
+                good, apart = overlaps.possible(x, y)
+                found.append((x[good], y[good], apart[good]))
+            x, y, apart = map(np.concatenate, zip(*found))
+            if forest:
+                chosen = spanning_forest(x, y, apart, len(gram))
+                x, y = x[chosen], y[chosen]
+            pairs = np.unique(np.sort(np.stack([node[x], node[y]], 1), 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     rows = blocks.join(nodes, "node").select("gram", "low", "high", "side", "node", "label", "n_shingles", "parities")
     keys = ["gram", "low", "high"]
@@ -230,6 +264,10 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
     return staged(both.where(100 * overlap >= percent * (F.size("x") + F.size("y") - overlap)).select("a", "b"), "links")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id of each row.
@@ -245,12 +283,12 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     )
     blocks = staged(_blocks(nodes.select("node", "rarest")), "blocks")
     nodes = nodes.drop("rarest")
-    first = _linked(_candidates(blocks, nodes.withColumn("label", F.col("node")), percent, star=True), nodes, docs, words, percent)
-    labels = first.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
-    labels = labels.groupBy(F.col("p.a").alias("node")).agg(F.min("p.b").alias("known"))
-    labelled = nodes.join(labels, "node", "left").withColumn("label", F.least("node", "known")).drop("known")
-    links = first.unionByName(_linked(_candidates(blocks, labelled, percent, star=False), nodes, docs, words, percent))
-    components = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    first = _linked(_candidates(blocks, nodes.withColumn("label", F.col("node")), percent, forest=True), nodes, docs, words, percent)
+    components = staged(_components(first), "components")
+    labelled = nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    rest = _linked(_candidates(blocks, labelled, percent, forest=False), nodes, docs, words, percent)
+    if not rest.isEmpty():
+        components = _components(first.unionByName(rest))
     placed = staged(
         sets.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
             "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")
