@@ -18,13 +18,16 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A bare JSON scalar: string, number, true, false or null.
 JSON_SCALAR_PATTERN = (
-    r'^("([^"\\]|\\.)*"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$'
+    r'^("([^"\\]|\\.)*"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\z'
 )
 
+# Marks the end of a payload while it is parsed; no feed key or value has this name.
+END_MARK = "end of payload"
+
 # ISO-8601 date-time with optional fraction and a Z or numeric offset.
 ISO_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 # Accepted spellings of the boolean flag, as JSON literals or as text.
@@ -44,11 +47,17 @@ def trim_json(text: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """``map<string,string>`` of a JSON object text, null unless it is one."""
-    framed = text.startswith("{") & text.endswith("}")
-    return F.when(
-        framed, F.from_json(text, "map<string,string>", JSON_OPTIONS)
-    )
+    """``map<string,string>`` of a JSON object text, null unless it is one.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the text is read as the first of two array elements, the second being a
+    known end mark: any further value, bracket or junk breaks that shape.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
+    parsed = F.from_json(framed, "array<map<string,string>>", JSON_OPTIONS)
+    # One expression over the parsed value, so that it is parsed once.
+    only = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & F.map_contains_key(F.get(x, F.lit(1)), END_MARK))
+    return F.when(text.startswith("{"), F.get(F.get(only, F.lit(0)), F.lit(0)))
 
 
 def is_json_non_object(trimmed: Column) -> Column:
@@ -56,7 +65,9 @@ def is_json_non_object(trimmed: Column) -> Column:
     shaped = (trimmed.startswith("[") & trimmed.endswith("]")) | trimmed.rlike(
         JSON_SCALAR_PATTERN
     )
-    return F.coalesce(shaped & F.try_parse_json(trimmed).isNotNull(), F.lit(False))
+    # As in parse_object, an end mark shows that nothing follows the value.
+    values = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END_MARK}"]')))
+    return F.coalesce(shaped & (F.try_variant_get(values, "$[1]", "string") == END_MARK), F.lit(False))
 
 
 def field(m: Column, key: str, default: str | None = None) -> Column:

@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component id (smallest member id) of every node of an undirected edge list.
 
     ``edges`` has columns ``src`` and ``dst``; self-loops still make their
@@ -62,14 +60,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
     )
     current = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
         current = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges form stars (root, member) with the root the smallest id.
     roots = current.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return nodes.join(roots, "node", "left").select(
@@ -89,91 +85,45 @@ def person_graph_components(messages: DataFrame) -> DataFrame:
     )
 
 
-# Largest stage graph solved in one piece on the driver; larger graphs
-# iterate as Spark jobs.
-LOCAL_STAGE_LIMIT = 5_000
+# Steps of the power iteration between two checkpoints.
+STEPS_PER_CHECKPOINT = 10
 
 
-def stage_flow_rank(
-    transitions: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    local_limit: int = LOCAL_STAGE_LIMIT,
-) -> DataFrame:
+def stage_flow_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Damped stationary distribution of the stage transition graph.
 
-    ``transitions`` has ``from_stage``, ``to_stage`` and ``transitions``
-    (already aggregated by Spark, one row per stage pair). Stages without
-    outgoing transitions jump uniformly; ``w = d * w P + (1 - d) / n``.
+    ``transitions`` has ``from_stage``, ``to_stage`` and ``transitions``. Stages
+    without outgoing transitions jump uniformly; ``w = d * w P + (1 - d) / n``.
 
-    The graph has one node per distinct stage text. When that count is at
-    most ``local_limit`` (checked first), the aggregated edges - at most
-    ``local_limit ** 2`` rows - are solved by power iteration in one place;
-    otherwise each step runs as a Spark job.
+    Uniform jumps add the same amount to every stage, so they only scale the
+    vector that ``x = d * x P + 1 / n`` gives without them. That vector is
+    iterated, and its sum made 1 at the end; no step needs a result on the
+    driver.
     """
-    spark = transitions.sparkSession
     edges = transitions.select("from_stage", "to_stage", F.col("transitions").cast("double").alias("c"))
-    stages = (
-        edges.select(F.col("from_stage").alias("stage"))
-        .unionByName(edges.select(F.col("to_stage").alias("stage")))
-        .distinct()
-    )
-    n = stages.count()
-    schema = "orderStage string, weight double"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    if n > local_limit:
-        return _stage_flow_rank_distributed(edges, stages, n, damping, tolerance)
-    rows = edges.collect()
-    names = sorted({r["from_stage"] for r in rows} | {r["to_stage"] for r in rows})
-    index = {s: i for i, s in enumerate(names)}
-    src = np.array([index[r["from_stage"]] for r in rows], dtype=np.int64)
-    dst = np.array([index[r["to_stage"]] for r in rows], dtype=np.int64)
-    cnt = np.array([r["c"] for r in rows], dtype=np.float64)
-    out = np.bincount(src, weights=cnt, minlength=n)
-    prob = cnt / out[src]
-    dangling = out == 0
-    w = np.full(n, 1.0 / n)
-    for _ in range(10_000):
-        nxt = damping * np.bincount(dst, weights=w[src] * prob, minlength=n)
-        nxt += (1.0 - damping) / n + damping * w[dangling].sum() / n
-        done = np.abs(nxt - w).sum() < tolerance
-        w = nxt
-        if done:
-            break
-    return spark.createDataFrame([(s, float(w[i])) for s, i in index.items()], schema)
-
-
-def _stage_flow_rank_distributed(edges, stages, n, damping, tolerance) -> DataFrame:
-    """Power iteration as Spark jobs, for stage graphs too large for one place."""
     out = edges.groupBy("from_stage").agg(F.sum("c").alias("out"))
-    probs = (
+    moves = (
         edges.join(out, "from_stage")
-        .select("from_stage", "to_stage", (F.col("c") / F.col("out")).alias("p"))
+        .select("from_stage", "to_stage", (F.lit(damping) * F.col("c") / F.col("out")).alias("p"))
         .checkpoint()
     )
-    stages = stages.checkpoint()
-    has_out = out.select(F.col("from_stage").alias("stage"), F.lit(True).alias("has_out")).checkpoint()
-    # The L1 error shrinks by the damping factor every step.
+    stages = (
+        moves.select(F.col("from_stage").alias("stage")).unionByName(moves.select(F.col("to_stage").alias("stage"))).distinct()
+    )
+    n = stages.count()
+    start = stages.select("stage", F.lit(1.0 / max(n, 1)).alias("x")).checkpoint()
+    weights = start
+    # The error shrinks by the damping factor every step.
     steps = max(1, math.ceil(math.log(tolerance / 2.0) / math.log(damping)))
-    weights = stages.select("stage", F.lit(1.0 / n).alias("w")).checkpoint()
-    for _ in range(steps):
-        dangling = (
-            weights.join(has_out, "stage", "left")
-            .where(F.col("has_out").isNull())
-            .agg(F.sum("w").alias("m"))
-            .first()["m"]
-            or 0.0
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = (
-            weights.join(probs, weights["stage"] == probs["from_stage"])
-            .groupBy(F.col("to_stage").alias("stage"))
-            .agg(F.sum(F.col("w") * F.col("p")).alias("inflow"))
+    for step in range(1, steps + 1):
+        flow = weights.join(moves, F.col("stage") == F.col("from_stage")).select(
+            F.col("to_stage").alias("stage"), (F.col("x") * F.col("p")).alias("x")
         )
-        weights = (
-            stages.join(flow, "stage", "left")
-            .select("stage", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("w"))
-            .checkpoint()
-        )
-    return weights.select(F.col("stage").alias("orderStage"), F.col("w").alias("weight"))
+        weights = start.unionByName(flow).groupBy("stage").agg(F.sum("x").alias("x"))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            weights = weights.checkpoint()
+    total = weights.checkpoint()
+    whole = total.agg(F.sum("x")).first()[0]
+    return total.select(F.col("stage").alias("orderStage"), (F.col("x") / F.lit(whole)).alias("weight"))
+
+

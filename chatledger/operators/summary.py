@@ -193,45 +193,3 @@ def tag_landed(messages: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("cityCode"),
     )
     return msg.unionByName(order).select(*ROUTED_COLUMNS)
-
-
-def summarize_by_join(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """The summary in its literal relational form, to cross-check :func:`summarize`.
-
-    Every order record is joined to every message of its order, the latest
-    message of each order is attached with a left join, and the result is
-    grouped by (order, city, latest stage). It equals :func:`summarize` but
-    moves (order records x messages) rows through the shuffle, so it is kept
-    for verification and small inputs.
-    """
-    from chatledger.operators.reports import latest_message_per_order
-
-    latest = latest_message_per_order(messages).select("orderId", F.col("orderStage").alias("_last_stage"))
-    joined = orders.select("orderId", "cityCode").join(messages, "orderId", "inner").join(latest, "orderId", "left")
-    courier = roles.is_courier()
-    customer = roles.is_customer()
-    ts = F.col(TS)
-    grouped = joined.groupBy("orderId", "cityCode", "_last_stage").agg(
-        F.min(F.when(courier, ts)).alias("first_courier_message"),
-        F.min(F.when(customer, ts)).alias("first_customer_message"),
-        F.count_if(courier).alias("num_messages_courier"),
-        F.count_if(customer).alias("num_messages_customer"),
-        F.min(F.when(roles.opens_chat(), F.col("senderAppType"))).alias("opener_sender"),
-        F.min(ts).alias("conversation_started_at"),
-        F.max(ts).alias("last_message_time"),
-    )
-    return grouped.select(
-        F.col("orderId").alias("order_id"),
-        F.col("cityCode").alias("city_code"),
-        "first_courier_message",
-        "first_customer_message",
-        "num_messages_courier",
-        "num_messages_customer",
-        roles.opener_label(F.col("opener_sender")).alias("first_message_by"),
-        "conversation_started_at",
-        abs_seconds_between(F.col("first_courier_message"), F.col("first_customer_message")).alias(
-            "first_responsetime_delay_seconds"
-        ),
-        "last_message_time",
-        F.col("_last_stage").alias("last_message_order_stage"),
-    )

@@ -2,8 +2,7 @@
 
 Jobs that write (tables, checkpoints, stream landing folders) place their
 files under the shared folder the cluster names in ``spark.checkpoint.dir``.
-The library never invents a machine-local folder: callers that run without
-that setting (tests, a laptop) must set it first.
+Without that setting they go below the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -50,16 +49,13 @@ def balanced(df: DataFrame) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
+    """The cluster's shared checkpoint folder, or one in the warehouse if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs "
-            "that write tables or checkpoints"
-        )
+        # The warehouse is shared by all executors wherever tables can be read.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/chatledger-work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

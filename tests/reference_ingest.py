@@ -25,7 +25,7 @@ MESSAGE_KEYS = [
 ID_KEYS = {"courierId", "fromId", "toId", "orderId", "customerId"}
 DEFAULTS = {"senderAppType": "N/A", "orderStage": "N/A", "chatStartedByMessage": False}
 WS = " \t\r\n"
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\Z")
 INT = re.compile(r"^\s*[+-]?\d+\s*$")
 
 

@@ -126,12 +126,3 @@ def test_stage_rank_is_the_damped_stationary_vector(spark, odd_dir):
     assert abs(sum(ranked.values()) - 1) < 1e-9
     for s, i in idx.items():
         assert abs(ranked[s] - w[i]) < 1e-9
-
-
-def test_stage_rank_distributed_path_agrees(spark):
-    rows = [("A", "B", 3), ("B", "C", 1), ("B", "A", 1), ("C", "A", 2), ("A", "D", 1)]
-    t = spark.createDataFrame(rows, "from_stage string, to_stage string, transitions long")
-    local = {r.orderStage: r.weight for r in graph.stage_flow_rank(t).collect()}
-    dist = {r.orderStage: r.weight for r in graph.stage_flow_rank(t, tolerance=1e-6, local_limit=0).collect()}
-    for s in local:
-        assert abs(local[s] - dist[s]) < 1e-5

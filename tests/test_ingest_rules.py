@@ -79,6 +79,12 @@ CASES = [
     ('  {"orderId":1,"cityCode":"MAD"}\r', None, ("MAD", 1)),
     ('{"orderId":1,"customerId":2,"messageSentTime":1714560000}', None, None),
     ('{"orderId":1,"customerId":2,"chatStartedByMessage":"true"}', ("N/A", True, "N/A"), None),
+    ('{"orderId":1,"cityCode":"MAD"}{"orderId":2,"cityCode":"BCN"}', None, None),
+    ('{"orderId":1,"cityCode":"MAD"} junk }', None, None),
+    ('{"orderId":1,"cityCode":"MAD"}}', None, None),
+    ('{"orderId":1,"cityCode":"MAD"},{"orderId":2,"cityCode":"BCN"}', None, None),
+    ('{"orderId":1,"cityCode":"MAD"}]', None, None),
+    ('{"orderId":1,"customerId":2,"messageSentTime":"2024-05-01T10:00:00Z\\n"}', None, None),
 ]
 
 
@@ -96,6 +102,12 @@ def test_routing_case(spark, payload, message, order):
     assert o == order
 
 
+def test_glued_arrays_are_malformed(spark):
+    feed = spark.createDataFrame([(1, None, "[1][2]"), (2, None, "[1, 2]"), (3, None, "1,2")], "messageId bigint, publishTime timestamp, payload string")
+    reasons = {r.messageId: r.reason for r in ingest.rejects_of(ingest.classify_feed(feed)).collect()}
+    assert reasons == {1: "malformed", 2: "not_object", 3: "malformed"}
+
+
 def test_parse_happens_once(spark, odd_dir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
