@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.llm.staging import extended, prepare_session, staged, whole_groups
+from chatledger.llm.staging import discard, extended, prepare_session, staged, whole_groups
 from chatledger.llm.textbytes import Texts, byte_hashes, mix, text_slices
 
 REPEAT_BYTES = 400
@@ -153,6 +153,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: s
     edges = contexts.where("kinds > 1 and least = 1").select("one.*", "sample")
     spans = whole.unionByName(_edges(plain, edges, length)).distinct()
     spans = staged(spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("__spans")), "spans")
+    discard(found, groups, contexts)
     kept = list(docs.columns)
     place = kept.index(text)
 

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from chatledger.llm.staging import prepare_session, staged, whole_groups
+from chatledger.llm.staging import discard, prepare_session, staged, whole_groups
 from chatledger.llm.textbytes import Polynomial, Texts, mix, text_slices, word_names
 from chatledger.operators.graph import connected_components
 
@@ -146,11 +146,14 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     )
     groups = shared.groupBy("members", "who", "least").agg(F.min("gram").alias("gram")).select("gram")
     count = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
-    return (
+    blocks = staged(
         shared.join(groups, "gram")
         .select("gram", "node", F.pmod(F.xxhash64("node"), count).cast("int").alias("side"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other"))
-        .select("gram", "node", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .select("gram", "node", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")),
+        "blocks",
     )
+    discard(shared)
+    return blocks
 
 
 class _Overlaps:
@@ -261,7 +264,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
         sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"
     )
     overlap = F.size(F.array_intersect("x", "y"))
-    return staged(both.where(100 * overlap >= percent * (F.size("x") + F.size("y") - overlap)).select("a", "b"), "links")
+    links = staged(both.where(100 * overlap >= percent * (F.size("x") + F.size("y") - overlap)).select("a", "b"), "links")
+    discard(sets, wanted)
+    return links
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -278,11 +283,11 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     prepare_session(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets = _described(docs, words, percent)
-    nodes = staged(
+    described = staged(
         sets.where("n_shingles > 0").withColumn("sample_id", F.col("doc_id")).drop("doc_id").dropDuplicates(["node"]), "nodes"
     )
-    blocks = staged(_blocks(nodes.select("node", "rarest")), "blocks")
-    nodes = nodes.drop("rarest")
+    blocks = _blocks(described.select("node", "rarest"))
+    nodes = described.drop("rarest")
     first = _linked(_candidates(blocks, nodes.withColumn("label", F.col("node")), percent, forest=True), nodes, docs, words, percent)
     components = staged(_components(first), "components")
     labelled = nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -295,5 +300,6 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
         ),
         "placed",
     )
+    discard(sets, described, blocks)
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,11 @@ from pyspark.sql.types import StructType
 
 from chatledger.session import run_folder
 
+# Where ``staged`` put the frames it returned.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Text handed to a Python worker at once; long documents come in smaller batches.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -28,7 +32,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{run_folder(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[result] = path
+    return result
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of frames that ``staged`` returned and nothing reads any more."""
+    for frame in frames:
+        path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(_made.pop(frame))
+        path.getFileSystem(frame.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled in one NumPy step; a longer document is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _UNBASE = pow(_BASE, -1, 1 << 64)

@@ -18,7 +18,7 @@ import numpy as np
 from chatledger.llm.textbytes import Texts, byte_hashes
 
 # Words whose tokens one worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 
 # The split pattern of the byte-level vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
