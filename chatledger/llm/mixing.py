@@ -147,6 +147,6 @@ def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[int, ...], source: str = "source") -> DataFrame:
     """A weight for each source, repeating ``cycle`` over the sources in code-point order, null last."""
-    names = docs.groupBy(F.col(source).alias("source")).agg(F.lit(1).alias("one")).drop("one")
+    names = docs.select(F.col(source).alias("source")).distinct()
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     return names.withColumn("weight", F.element_at(F.array(*map(F.lit, cycle)), ((rank - 1) % len(cycle) + 1).cast("int")))
