@@ -174,6 +174,11 @@ def _message_types() -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in MESSAGE_SCHEMA.fields}
 
 
+def rejected() -> Column:
+    """True for classified feed rows that go to quarantine."""
+    return (F.col("_status") != OBJECT) | F.col("_message_error") | F.col("_order_error")
+
+
 def rejects_of(classified: DataFrame) -> DataFrame:
     """One row per feed row and reason, with the feed columns unchanged."""
     reasons = F.filter(
@@ -187,10 +192,7 @@ def rejects_of(classified: DataFrame) -> DataFrame:
     )
     feed_cols = [f.name for f in FEED_SCHEMA.fields if f.name in classified.columns]
     return (
-        classified.where(
-            (F.col("_status") != OBJECT) | F.col("_message_error") | F.col("_order_error")
-        )
-        .select(*feed_cols, F.explode(reasons).alias("reason"))
+        classified.where(rejected()).select(*feed_cols, F.explode(reasons).alias("reason"))
     )
 
 

@@ -81,26 +81,6 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, **options) -> St
     return start(_feed_columns(stream), sink, checkpoint, **options)
 
 
-def landed_routed(tables: dict[str, DataFrame]) -> DataFrame:
-    """Landed messages and orders as one frame tagged by route."""
-    from chatledger.schema import ROUTED_COLUMNS
-
-    msg = tables["messages"].select(
-        F.lit(ingest.MESSAGE_ROUTE).alias("route"),
-        *MESSAGE_COLUMNS,
-        F.lit(None).cast("string").alias("cityCode"),
-    )
-    order = tables["orders"].select(
-        F.lit(ingest.ORDER_ROUTE).alias("route"),
-        *[
-            (F.col(f.name) if f.name == "orderId" else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in MESSAGE_SCHEMA.fields
-        ],
-        F.col("cityCode"),
-    )
-    return msg.unionByName(order).select(*ROUTED_COLUMNS)
-
-
 def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables written by :func:`start_ingest`."""
     return {
@@ -419,10 +399,12 @@ def read_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _start_per_order(
-    stream: DataFrame, root: str, checkpoint: str, compute, out_schema, buckets: int = 64, **options
+    stream: DataFrame, root: str, checkpoint: str, compute, needed, out_schema, buckets: int = 64, **options
 ) -> StreamingQuery:
     """Land each batch's messages, then recompute ``compute`` for the touched orders.
 
+    Only the message columns of the schema ``needed`` are stored.
+
     Landed messages are stored by (epoch, order bucket), so a batch reads
     back only the buckets it touches (partition pruning on a bounded list of
     bucket numbers). The result change log holds, per batch, the complete
@@ -430,13 +412,14 @@ def _start_per_order(
     order wins.
     """
     spark = stream.sparkSession
-    msg_store = BucketStore(spark, f"{root}/messages", MESSAGE_SCHEMA, buckets)
+    msg_store = BucketStore(spark, f"{root}/messages", needed, buckets)
     msg_store.init()
     out_path = f"{root}/results"
     init_epochs(spark, out_path, out_schema)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        messages = msg_store.bucket_of(ingest.messages_of(ingest.classify_feed(batch)))
+        messages = ingest.messages_of(ingest.classify_feed(batch)).select(*needed.fieldNames())
+        messages = msg_store.bucket_of(messages)
         msg_store.write(messages, epoch)
         landed = spark.read.schema(msg_store.stored).parquet(msg_store.root).where(F.col(EPOCH) <= F.lit(epoch))
         now = landed.where(F.col(EPOCH) == F.lit(epoch))
@@ -445,7 +428,7 @@ def _start_per_order(
             return
         nearby = landed.where(F.col(BUCKET).isin(touched_buckets))
         touched = now.select("orderId").distinct()
-        history = nearby.join(touched, "orderId", "left_semi").select(*MESSAGE_COLUMNS)
+        history = nearby.join(touched, "orderId", "left_semi").select(*needed.fieldNames())
         write_epoch(compute(history), out_path, epoch)
         # Orders touched now but without result rows still need a marker so
         # older rows of theirs stop counting.
@@ -532,7 +515,6 @@ def start_bursts(
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         fresh = store.bucket_of(conversation.chat_bursts(messages, gap_seconds)).persist(StorageLevel.MEMORY_AND_DISK)
-        messages.unpersist()
         try:
             touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
             if not touched:
@@ -542,6 +524,7 @@ def start_bursts(
             store.write(store.bucket_of(merged), epoch, touched)
         finally:
             fresh.unpersist()
+            messages.unpersist()
 
     return start(_feed_columns(stream), sink, checkpoint, **options)
 
@@ -553,8 +536,9 @@ def read_bursts(spark: SparkSession, root: str) -> DataFrame:
 def start_alerts(stream: DataFrame, root: str, checkpoint: str, wait_seconds: int = 600, **options) -> StreamingQuery:
     """Unanswered customer waits per order, kept current as messages arrive."""
     init_epochs(stream.sparkSession, f"{root}/touched", T.StructType([T.StructField("orderId", T.LongType())]))
+    needed = T.StructType([MESSAGE_SCHEMA[c] for c in ("orderId", "messageSentTime", "senderAppType")])
     return _start_per_order(
-        stream, root, checkpoint, lambda m: conversation.unanswered_waits(m, wait_seconds), ALERT_SCHEMA, **options
+        stream, root, checkpoint, lambda m: conversation.unanswered_waits(m, wait_seconds), needed, ALERT_SCHEMA, **options
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chatledger.operators import summary
 from chatledger.plans import batch
 from chatledger.session import run_folder
 from chatledger.sources.tables import read_feed, read_messages, read_orders
@@ -35,7 +36,8 @@ def _replay(spark, folder, job, start_query):
 
 def test_ingest_stream_equals_batch(spark, odd_dir):
     out = _replay(spark, odd_dir, "t-ingest", jobs.start_ingest)
-    got = jobs.landed_routed(jobs.read_landed(spark, out))
+    tables = jobs.read_landed(spark, out)
+    got = summary.tag_landed(tables["messages"], tables["orders"])
     assert_same_rows(spark_rows(got), spark_rows(batch.routed_feed(spark, odd_dir)), "ingest stream")
 
 
