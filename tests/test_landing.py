@@ -41,6 +41,29 @@ def test_materialize_is_atomic_and_idempotent(spark, odd_dir):
     assert_same_rows(rows, spark_rows(batch.combined_conversation_summary(spark, odd_dir)), "materialize")
 
 
+def test_ingests_into_one_database_add_up(spark, odd_dir):
+    root, database = run_folder(spark, "lasting-test"), f"lasting_{uuid.uuid4().hex[:8]}"
+    once = spark_rows(landing.ingest_feed_batch(spark, odd_dir, database, root))
+    twice = spark_rows(landing.ingest_feed_batch(spark, odd_dir, database, root))
+    assert_same_rows(twice, once + once, "second ingest")
+
+
+def test_second_refresh_replaces_the_first(spark, odd_dir):
+    root, database = run_folder(spark, "refresh-test"), f"refresh_{uuid.uuid4().hex[:8]}"
+    first = spark_rows(landing.materialize_summary(spark, odd_dir, database, root))
+    second = spark_rows(landing.materialize_summary(spark, odd_dir, database, root))
+    assert_same_rows(second, first, "second refresh")
+
+
+def test_feed_summary_and_rejects_are_landed(spark, odd_dir):
+    root, database = run_folder(spark, "feed-test"), f"feed_{uuid.uuid4().hex[:8]}"
+    got = spark_rows(landing.feed_conversation_summary(spark, odd_dir, database, root))
+    assert_same_rows(got, spark_rows(batch.feed_conversation_summary(spark, odd_dir)), "feed summary")
+    assert_same_rows(
+        spark_rows(spark.table(f"`{database}`.`rejects`")), spark_rows(batch.feed_rejects(spark, odd_dir)), "rejects"
+    )
+
+
 def test_archive_round_trip(spark, odd_dir):
     root = run_folder(spark, "archive-test")
     messages = read_messages(spark, odd_dir)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from chatledger.operators import summary
+from chatledger.operators import ingest, summary
 from chatledger.plans import batch
 from chatledger.session import run_folder
+from chatledger.sources import sinks
 from chatledger.sources.tables import read_feed, read_messages, read_orders
 from chatledger.streaming import jobs
-from chatledger.streaming.common import feed_stream, read_epochs, write_epoch
+from chatledger.streaming.common import feed_stream, payload_stream, read_epochs, write_epoch
 from chatledger.schema import MESSAGE_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
 
@@ -41,6 +42,16 @@ def test_ingest_stream_equals_batch(spark, odd_dir):
     assert_same_rows(spark_rows(got), spark_rows(batch.routed_feed(spark, odd_dir)), "ingest stream")
 
 
+def test_published_lines_reach_the_same_tables(spark, odd_dir):
+    root = run_folder(spark, "t-publish")
+    feed = read_feed(spark, odd_dir)
+    sinks.publish_lines(feed, f"{root}/lines")
+    jobs.start_ingest(payload_stream(spark, f"{root}/lines", 1), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    tables = jobs.read_landed(spark, f"{root}/out")
+    want = ingest.routed_of(ingest.classify_feed(feed.where(sinks.framable(F.col("payload")))))
+    assert_same_rows(spark_rows(summary.tag_landed(tables["messages"], tables["orders"])), spark_rows(want), "published lines")
+
+
 def test_live_summary_equals_batch(spark, odd_dir):
     out = _replay(spark, odd_dir, "t-live", jobs.start_live_summary)
     got = jobs.read_live_summary(spark, out, jobs.live_state_schemas(spark))
