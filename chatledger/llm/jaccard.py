@@ -46,7 +46,8 @@ SIMILAR_PERCENT = 80
 COUNTERS = 1 << 22
 COUNTER_SLICES = 64
 BLOCK_NODES = 1024
-BITS_PER_SHINGLE = 4
+# At least this many buckets a member. More would only tell sets apart that are just below the threshold.
+BITS_PER_SHINGLE = 1
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -156,6 +157,13 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     return blocks
 
 
+def _still_apart(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The blocks in which nodes of different labels meet; the others have nothing to compare."""
+    keys = ["gram", "low", "high"]
+    seen = blocks.join(labels, "node").groupBy(*keys).agg(F.min("label").alias("first"), F.max("label").alias("last"))
+    return blocks.join(seen.where("first < last").select(*keys), keys, "left_semi")
+
+
 class _Overlaps:
     """Bounds on the overlap of any two of some nodes, from their sizes and parities."""
 
@@ -291,7 +299,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     first = _linked(_candidates(blocks, nodes.withColumn("label", F.col("node")), percent, forest=True), nodes, docs, words, percent)
     components = staged(_components(first), "components")
     labelled = nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    rest = _linked(_candidates(blocks, labelled, percent, forest=False), nodes, docs, words, percent)
+    apart = _still_apart(blocks, labelled.select("node", "label"))
+    rest = _linked(_candidates(apart, labelled, percent, forest=False), nodes, docs, words, percent)
     if not rest.isEmpty():
         components = _components(first.unionByName(rest))
     placed = staged(
