@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from chatledger.llm import packing, quality
 from chatledger.llm.textbytes import text_slices
 from chatledger.llm.tokens import byte_level_cache, byte_level_pieces
+from tests.llm.clean_texts import CLEAN_TEXTS
 
 
 def test_cached_tokens_equal_those_of_whole_texts(tokenizers):
@@ -60,3 +61,22 @@ def test_quality_counts(spark, tokenizers):
         3: (2, 4, 2, 0, 0, True),
         4: (0, 0, 0, 0, 0, True),
     }
+
+
+def test_clean_texts_of_every_script_are_kept(spark, tokenizers):
+    # A text three times over stands for a longer one: its letters are as varied, and the band does not look at repeats.
+    rows = [(f"{lang} {n} {given}", given, " ".join([text] * n)) for lang, text in CLEAN_TEXTS.items() for n in (1, 3) for given in (lang, None, "xx")]
+    docs = spark.createDataFrame(rows, "name string, lang string, text string")
+    measured = quality.with_measures(docs, f"{tokenizers}/piece_bpe_32k.model").withColumn("fits", quality.within_band())
+    got = measured.collect()
+    assert [r.name for r in got if not r.fits] == []
+    assert sum(r.n_tokens >= 512 for r in got) >= len(got) / 2
+    kept = quality.judged(docs, f"{tokenizers}/piece_bpe_32k.model").where("kept").select("name").collect()
+    assert {f"{lang} 1 None" for lang in CLEAN_TEXTS} <= {r.name for r in kept}
+
+
+def test_one_letter_over_and_over_is_rejected_in_any_script(spark, tokenizers):
+    # Made-up junk: words of a single letter of each script.
+    rows = [(lang, None, " ".join(text[1] * (2 + i % 7) for i in range(200))) for lang, text in CLEAN_TEXTS.items()]
+    docs = spark.createDataFrame(rows, "name string, lang string, text string")
+    assert quality.with_measures(docs, f"{tokenizers}/piece_bpe_32k.model").where(quality.within_band()).count() == 0
