@@ -31,7 +31,7 @@ from chatledger.llm.textbytes import Polynomial, mix, text_slices, word_names
 
 WINDOW_WORDS = 13
 ROUNDS = 1
-NAME_BYTES = 5
+NAME_BYTES = 8
 ADDED = ("n_words", "n_removed", "kept_text")
 
 
@@ -139,11 +139,10 @@ def _filed(docs: DataFrame, window: int, rounds: int) -> DataFrame:
                 own = Polynomial(names).ranges(starts, starts + window)
                 new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (doc[starts[1:]] != doc[starts[:-1]])])
                 rows = np.flatnonzero(new)
-                short = own.view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
                 of = doc[starts[rows]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(symbol[rows].view(np.int64)), pa.array(ids[texts.first + of]), pa.array((starts[rows] - first[of]).astype(np.int32)),
-                     _binary(np.ascontiguousarray(short), np.append(rows, len(starts)) * NAME_BYTES)],
+                     _binary(own, np.append(rows, len(starts)) * NAME_BYTES)],
                     ["symbol", "doc_id", "start", "windows"],
                 )
 
@@ -162,13 +161,11 @@ def _repeated(filed: DataFrame) -> DataFrame:
             symbol, doc, start = (batch.column(i).to_numpy() for i in range(3))
             data = batch.column(3)
             cuts = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1]
-            raw = np.frombuffer(data.buffers()[2], np.uint8)[cuts[0] : cuts[-1]].reshape(-1, NAME_BYTES)
-            padded = np.zeros((len(raw), 8), np.uint8)
-            padded[:, :NAME_BYTES] = raw
+            own = np.frombuffer(data.buffers()[2], np.uint8)[cuts[0] : cuts[-1]].view(np.uint64)
             count = np.diff(cuts) // NAME_BYTES
             row = np.repeat(np.arange(len(doc)), count)
-            place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            window = mix(padded.view(np.uint64)[:, 0] + mix(symbol.view(np.uint64))[row])
+            place = start[row] + np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+            window = mix(own + mix(symbol.view(np.uint64))[row])
             distinct, first, back = np.unique(window, return_index=True, return_inverse=True)
             smallest = doc[row[first]]
             if open_symbol == symbol[0]:

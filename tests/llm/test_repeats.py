@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+
 from chatledger.llm import bytespans, jaccard, recompression
+from chatledger.llm.textbytes import Polynomial
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,6 +37,23 @@ def test_repeated_passages(made_docs):
     assert any(n for _, n, _ in want.values())
 
 
+def high_names(values):
+    """Range hashes that differ in their 24 high bits only."""
+
+    class High(Polynomial):
+        def ranges(self, start, end):
+            return Polynomial.ranges(self, start, end) >> np.uint64(40) << np.uint64(40)
+
+    return High(values)
+
+
+def test_passages_whose_names_agree_in_part_stay(spark, monkeypatch):
+    monkeypatch.setattr(recompression, "Polynomial", high_names)
+    monkeypatch.setattr(recompression, "window_symbols", lambda names, doc, starts, window, rounds: np.zeros(len(starts), np.uint64))
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(14))) for i in range(4)], "doc_id long, text string")
+    assert [r.n_removed for r in recompression.remove_repeats(docs).collect()] == [0] * 4
+
+
 def test_repeated_bytes(made_docs):
     data = {i: t.encode() for i, t in texts_of(made_docs).items()}
     length = 100
@@ -68,8 +88,6 @@ def test_similar_documents(made_docs):
 
 
 def test_spanning_forest_connects_with_the_fewest_closest_edges():
-    import numpy as np
-
     a, b = np.array([0, 1, 0, 3, 0]), np.array([1, 2, 2, 4, 1])
     chosen = jaccard.spanning_forest(a, b, np.array([5, 1, 2, 9, 5]), 6)
     assert chosen.tolist() == [False, True, True, True, False]
