@@ -33,7 +33,7 @@ from chatledger.llm.textbytes import Texts, byte_hashes, mix, text_slices
 
 REPEAT_BYTES = 400
 SAMPLE_BYTES = 32
-NAME_BYTES = 5
+NAME_BYTES = 8
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 # Low bits that hold a position while sample hashes are compared.
 _PLACE_BITS = np.uint64(31)
@@ -105,21 +105,19 @@ def _edges(docs: DataFrame, open_contexts: DataFrame, length: int) -> DataFrame:
                 at = start + texts.offsets[doc[row]]
                 # The distance to the sample is part of the name.
                 names = byte_hashes(texts.data).ranges(at, at + length) + (place[row] - start).astype(np.uint64)
-                short = np.ascontiguousarray(names.view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES])
                 cuts = np.concatenate([[0], np.cumsum(count)]) * NAME_BYTES
-                held = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(short)])
+                held = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(names)])
                 ids = batch.column(0).take(pa.array(texts.first + doc))
                 yield pa.RecordBatch.from_arrays([pa.array(sample), ids, pa.array(first), held], ["sample", "doc_id", "from", "names"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1):
             sample, doc, first = (table.column(i).to_numpy() for i in range(3))
-            names = table.column(3).to_pylist()
-            count = np.fromiter(map(len, names), np.int64, len(names)) // NAME_BYTES
-            padded = np.zeros((int(count.sum()), 8), np.uint8)
-            padded[:, :NAME_BYTES] = np.frombuffer(b"".join(names), np.uint8).reshape(-1, NAME_BYTES)
+            held = table.column(3).to_pylist()
+            count = np.fromiter(map(len, held), np.int64, len(held)) // NAME_BYTES
+            names = np.frombuffer(b"".join(held), np.uint64)
             row = np.repeat(np.arange(len(doc)), count)
-            _, back, seen = np.unique(mix(padded.view(np.uint64)[:, 0] + mix(sample.view(np.uint64))[row]), return_inverse=True, return_counts=True)
+            _, back, seen = np.unique(mix(names + mix(sample.view(np.uint64))[row]), return_inverse=True, return_counts=True)
             hit = np.flatnonzero(seen[back] > 1)
             if not len(hit):
                 continue

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from chatledger.llm import bytespans, jaccard, recompression
-from chatledger.llm.textbytes import Polynomial
+from chatledger.llm.textbytes import _BYTE_VALUES, Polynomial
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,13 @@ def test_repeated_bytes(made_docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in cut} == want
 
 
+def test_strings_whose_names_agree_in_part_stay(spark, monkeypatch):
+    monkeypatch.setattr(bytespans, "byte_hashes", lambda data: high_names(_BYTE_VALUES[data]))
+    line = "".join(chr(97 + i * i % 23) for i in range(90))
+    docs = spark.createDataFrame([(i, chr(65 + i) * 60 + line + chr(75 + i) * 60) for i in range(6)], "doc_id long, text string")
+    assert [r.n_removed for r in bytespans.remove_repeated_bytes(docs, 100).collect()] == [0] * 6
+
+
 def test_similar_documents(made_docs):
     sets = {}
     for i, t in texts_of(made_docs).items():
