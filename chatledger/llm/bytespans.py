@@ -10,7 +10,9 @@ position in 180 is ever a sample, so few suffixes take part:
    bytes occur nowhere else, none is.
 2. What remains are the edges of repeats. There, every string gets a name of
    its own and is compared with those around equal samples. Contexts that occur
-   several times are represented by one.
+   several times are represented by one. Strings around a sample with many
+   contexts are dealt out by name, and each task first compares its own, so a
+   line that most documents have is spread over all tasks.
 
 Defined cases: a null or empty text has no bytes; texts shorter than
 ``length`` stay as they are; repeated rows are copies of each other, so all
@@ -29,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.staging import discard, extended, prepare_session, staged, whole_groups
-from chatledger.llm.textbytes import Texts, byte_hashes, mix, text_slices
+from chatledger.llm.textbytes import Texts, byte_hashes, mix, runs, text_slices
 
 REPEAT_BYTES = 400
 SAMPLE_BYTES = 32
 NAME_BYTES = 8
+# Contexts of a sample whose strings are compared in one group.
+GROUP_CONTEXTS = 256
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 # Low bits that hold a position while sample hashes are compared.
 _PLACE_BITS = np.uint64(31)
@@ -98,41 +102,54 @@ def _edges(docs: DataFrame, open_contexts: DataFrame, length: int) -> DataFrame:
             for texts in text_slices(batch.column(1)):
                 some = batch.column(2).slice(texts.first, texts.count)
                 doc = np.repeat(np.arange(texts.count), some.value_lengths().to_numpy())
-                first, last, place, sample = (some.flatten().field(i).to_numpy() for i in range(4))
+                first, last, place, sample, kinds = (some.flatten().field(i).to_numpy() for i in range(5))
                 count = last - first
                 row = np.repeat(np.arange(len(doc)), count)
                 start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]
                 at = start + texts.offsets[doc[row]]
                 # The distance to the sample is part of the name.
                 names = byte_hashes(texts.data).ranges(at, at + length) + (place[row] - start).astype(np.uint64)
-                cuts = np.concatenate([[0], np.cumsum(count)]) * NAME_BYTES
-                held = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(names)])
-                ids = batch.column(0).take(pa.array(texts.first + doc))
-                yield pa.RecordBatch.from_arrays([pa.array(sample), ids, pa.array(first), held], ["sample", "doc_id", "from", "names"])
+                parts = (kinds // GROUP_CONTEXTS + 1).astype(np.uint64)
+                group = sample.view(np.uint64)[row] + mix(names % parts[row])
+                _, one, back, seen = np.unique(mix(names + mix(group)), return_index=True, return_inverse=True, return_counts=True)
+                # One of equal strings goes on to meet those of other tasks.
+                one.sort()
+                apart = (np.diff(one) != 1) | (row[one[1:]] != row[one[:-1]]) | (group[one[1:]] != group[one[:-1]])
+                new = np.flatnonzero(np.concatenate([[True], apart])) if len(one) else one
+                cuts = (np.append(new, len(one)) * NAME_BYTES).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(cuts), pa.py_buffer(names[one])])
+                a, b = runs(np.flatnonzero(seen[back] > 1), row)
+                at = np.concatenate([one[new], a])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([group[one[new]], mix(names[a])]).view(np.int64)), batch.column(0).take(pa.array(texts.first + doc[row[at]])),
+                     pa.array(start[at]), pa.concat_arrays([held, pa.array([b""] * len(a), pa.binary())]),
+                     pa.array(np.concatenate([np.zeros(len(new), np.int64), b - a + 1]))],
+                    ["group", "doc_id", "from", "names", "repeated"],
+                )
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1):
-            sample, doc, first = (table.column(i).to_numpy() for i in range(3))
+            group, doc, first = (table.column(i).to_numpy() for i in range(3))
+            repeated = table.column(4).to_numpy()
             held = table.column(3).to_pylist()
             count = np.fromiter(map(len, held), np.int64, len(held)) // NAME_BYTES
             names = np.frombuffer(b"".join(held), np.uint64)
             row = np.repeat(np.arange(len(doc)), count)
-            _, back, seen = np.unique(mix(names + mix(sample.view(np.uint64))[row]), return_inverse=True, return_counts=True)
-            hit = np.flatnonzero(seen[back] > 1)
-            if not len(hit):
-                continue
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(hit) != 1) | (row[hit[1:]] != row[hit[:-1]])]))
-            a, b = hit[new], hit[np.append(new[1:], len(hit)) - 1]
+            _, back, seen = np.unique(mix(names + mix(group.view(np.uint64))[row]), return_inverse=True, return_counts=True)
+            a, b = runs(np.flatnonzero(seen[back] > 1), row)
             start = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array(start[a]), pa.array(start[b] + 1)], ["doc_id", "from", "to"])
+            known = np.flatnonzero(repeated)
+            spans = (np.append(doc[row[a]], doc[known]), np.append(start[a], first[known]), np.append(start[b] + 1, (first + repeated)[known]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], ["doc_id", "from", "to"])
 
     # At most as many as the document has samples.
     wanted = staged(
-        open_contexts.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to", "place", "sample")).alias("contexts")), "contexts"
+        open_contexts.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to", "place", "sample", "kinds")).alias("contexts")), "contexts"
     )
     strings = docs.join(wanted, "doc_id").select("doc_id", "text", "contexts")
-    strings = strings.mapInArrow(named, "sample long, doc_id long, from long, names binary").distinct()
-    return strings.repartition("sample").sortWithinPartitions("sample").mapInArrow(met, "doc_id long, from long, to long")
+    # Rows that repeat an id find each other's strings, which are repeated indeed.
+    strings = strings.mapInArrow(named, "group long, doc_id long, from long, names binary, repeated long")
+    return strings.repartition("group").sortWithinPartitions("group").mapInArrow(met, "doc_id long, from long, to long")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,7 +165,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: s
     groups = staged(groups.where("kinds > 1 or most > 1"), "groups")
     contexts = staged(contexts.join(groups, "sample"), "shared_contexts")
     whole = found.join(contexts.where("times > 1").select("sample", "context"), ["sample", "context"]).select("doc_id", "from", "to")
-    edges = contexts.where("kinds > 1 and least = 1").select("one.*", "sample")
+    edges = contexts.where("kinds > 1 and least = 1").select("one.*", "sample", "kinds")
     spans = whole.unionByName(_edges(plain, edges, length)).distinct()
     spans = staged(spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("__spans")), "spans")
     discard(found, groups, contexts)

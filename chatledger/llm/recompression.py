@@ -8,7 +8,9 @@ symbols except near their ends.
 
 Every window of ``window`` words is filed under one symbol of its inside that
 any equal window must have as well. Windows under the same symbol meet, and
-equal ones are verified by their own names. A word is removed if a window over
+equal ones are verified by their own names. A symbol that gathers many windows
+is split by these names, and each task first compares its own windows, so
+neither a common symbol nor a common passage fills a single task. A word is removed if a window over
 it also starts in a document with a smaller id.
 
 Defined cases: a null or empty text has no words and keeps nothing; texts
@@ -23,15 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.llm.staging import extended, prepare_session, staged
-from chatledger.llm.textbytes import Polynomial, mix, text_slices, word_names
+from chatledger.llm.staging import discard, extended, prepare_session, shuffle_partitions, staged
+from chatledger.llm.textbytes import Polynomial, Texts, mix, runs, text_slices, word_names
 
 WINDOW_WORDS = 13
 ROUNDS = 1
 NAME_BYTES = 8
+# Share of the documents from which crowded symbols are told; it bears on speed only.
+SAMPLED = 1 / 16
 ADDED = ("n_words", "n_removed", "kept_text")
 
 
@@ -122,31 +127,72 @@ def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
 
 
+def _windows(texts: Texts, window: int, rounds: int) -> tuple[np.ndarray, ...]:
+    """Word names, first word and document of each, and the start and symbol of each window."""
+    names, first = word_names(texts)
+    doc = np.repeat(np.arange(texts.count), np.diff(first))
+    starts = np.arange(max(0, len(names) - window + 1))
+    starts = starts[doc[starts] == doc[starts + window - 1]]
+    symbol = window_symbols(names, doc, starts, window, rounds) if len(starts) else np.zeros(0, np.uint64)
+    return names, first, doc, starts, symbol
+
+
+def _crowded(docs: DataFrame, window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols that gather more windows than a quarter of a task's share, sorted, and into how many parts to split each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                symbol, count = np.unique(_windows(texts, window, rounds)[-1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(symbol.view(np.int64)), pa.array(count)], ["symbol", "n"])
+
+    counts = docs.sample(SAMPLED, seed=1).mapInArrow(run, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
+    counts = staged(counts, "symbols")
+    share = (counts.agg(F.sum("n")).first()[0] or 0) / (4 * shuffle_partitions(docs.sparkSession))
+    # No more than four symbols for each task can be that large.
+    rows = sorted((r.symbol % (1 << 64), int(r.n / share) + 1) for r in counts.where(F.col("n") > share).collect())
+    discard(counts)
+    return np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.uint64)
+
+
 def _filed(docs: DataFrame, window: int, rounds: int) -> DataFrame:
-    """Windows by symbol: neighbouring windows under the same one share a row."""
+    """Windows by symbol: neighbouring windows under the same one share a row.
+
+    Windows that a smaller id of the same slice has too are given as runs of
+    ``repeated`` windows instead.
+    """
+    crowded, parts = _crowded(docs, window, rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for texts in text_slices(batch.column(1)):
-                names, first = word_names(texts)
-                doc = np.repeat(np.arange(texts.count), np.diff(first))
-                starts = np.arange(max(0, len(names) - window + 1))
-                starts = starts[doc[starts] == doc[starts + window - 1]]
+                names, first, doc, starts, symbol = _windows(texts, window, rounds)
                 if not len(starts):
                     continue
-                symbol = window_symbols(names, doc, starts, window, rounds)
                 own = Polynomial(names).ranges(starts, starts + window)
-                new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (doc[starts[1:]] != doc[starts[:-1]])])
-                rows = np.flatnonzero(new)
-                of = doc[starts[rows]]
+                if len(crowded):
+                    at = np.minimum(np.searchsorted(crowded, symbol), len(crowded) - 1)
+                    symbol = np.where(crowded[at] == symbol, symbol + mix(own % parts[at]), symbol)
+                of = doc[starts]
+                holder = ids[texts.first + of]
+                distinct, back = np.unique(own, return_inverse=True)
+                least = np.full(len(distinct), np.iinfo(np.int64).max)
+                np.minimum.at(least, back, holder)
+                known = holder > least[back]
+                a, b = runs(np.flatnonzero(known), of)
+                left = np.flatnonzero(~known)
+                apart = (np.diff(left) != 1) | (symbol[left[1:]] != symbol[left[:-1]]) | (of[left[1:]] != of[left[:-1]])
+                new = np.flatnonzero(np.concatenate([[True], apart]))
+                at = np.concatenate([left[new], a])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(symbol[rows].view(np.int64)), pa.array(ids[texts.first + of]), pa.array((starts[rows] - first[of]).astype(np.int32)),
-                     _binary(own, np.append(rows, len(starts)) * NAME_BYTES)],
-                    ["symbol", "doc_id", "start", "windows"],
+                    [pa.array(np.concatenate([symbol[left[new]], own[a]]).view(np.int64)), pa.array(holder[at]), pa.array((starts[at] - first[of[at]]).astype(np.int32)),
+                     _binary(own[left], np.concatenate([new, np.full(len(a) + 1, len(left))]) * NAME_BYTES),
+                     pa.array(np.concatenate([np.zeros(len(new), np.int32), (b - a + 1).astype(np.int32)]))],
+                    ["symbol", "doc_id", "start", "windows", "repeated"],
                 )
 
-    return docs.mapInArrow(run, "symbol long, doc_id long, start int, windows binary")
+    return docs.mapInArrow(run, "symbol long, doc_id long, start int, windows binary, repeated int")
 
 
 def _repeated(filed: DataFrame) -> DataFrame:
@@ -156,6 +202,10 @@ def _repeated(filed: DataFrame) -> DataFrame:
         # Rows come by symbol, then id; what the last symbol's windows were goes on to the next batch.
         seen, least, open_symbol = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
         for batch in batches:
+            known = batch.filter(pc.greater(batch.column(4), 0))
+            start = known.column(2).to_numpy().astype(np.int64)
+            yield pa.RecordBatch.from_arrays([known.column(1), pa.array(start), pa.array(start + known.column(4).to_numpy())], ["doc_id", "from", "to"])
+            batch = batch.filter(pc.equal(batch.column(4), 0))
             if batch.num_rows == 0:
                 continue
             symbol, doc, start = (batch.column(i).to_numpy() for i in range(3))
@@ -181,9 +231,7 @@ def _repeated(filed: DataFrame) -> DataFrame:
             else:
                 seen, least, open_symbol = distinct[last], smallest[last], symbol[-1]
             hit = np.flatnonzero(doc[row] > smallest[back])
-            new = np.concatenate([[True], (np.diff(hit) != 1) | (row[hit[1:]] != row[hit[:-1]])]) if len(hit) else np.zeros(0, bool)
-            a = hit[new]
-            b = hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
+            a, b = runs(hit, row)
             yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array(place[a]), pa.array(place[b] + 1)], ["doc_id", "from", "to"])
 
     ordered = filed.repartition("symbol").sortWithinPartitions("symbol", "doc_id")

@@ -55,6 +55,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def runs(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbours among the sorted positions ``at`` that lie in one row."""
+    if not len(at):
+        return at, at
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (row[at[1:]] != row[at[:-1]])]))
+    return at[new], at[np.append(new[1:], len(at)) - 1]
+
+
 class Polynomial:
     """Hashes of any ranges of a sequence after one linear pass."""
 

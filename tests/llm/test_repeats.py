@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from chatledger.llm import bytespans, jaccard, recompression
 from chatledger.llm.textbytes import _BYTE_VALUES, Polynomial
@@ -77,6 +78,23 @@ def test_strings_whose_names_agree_in_part_stay(spark, monkeypatch):
     assert [r.n_removed for r in bytespans.remove_repeated_bytes(docs, 100).collect()] == [0] * 6
 
 
+def test_common_passages_and_lines_are_spread(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    line = " ".join(f"common{i}" for i in range(20))
+    own = lambda: " ".join(f"w{x}" for x in draw.integers(0, 10**6, 20))
+    docs = spark.createDataFrame([(i, f"{own()} {line} {own()}") for i in range(1500)], "doc_id long, text string").repartition(4).localCheckpoint()
+    filed = recompression._filed(docs, 13, 1).groupBy("symbol").agg(F.sum(F.length("windows")).alias("n")).toPandas()
+    assert filed.n.max() < 0.05 * filed.n.sum()
+    groups = []
+    partition = type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda self, *by: groups.append((self, by)) or partition(self, *by))
+    cut = bytespans.remove_repeated_bytes(docs, 100)
+    (strings, by), = groups
+    sizes = strings.groupBy(*by).agg(F.sum(F.length("names")).alias("n")).toPandas()
+    assert sizes.n.max() < 0.5 * sizes.n.sum()
+    assert cut.where(F.col("n_removed") < len(line)).count() == 0
+
+
 def test_similar_documents(made_docs):
     sets = {}
     for i, t in texts_of(made_docs).items():
