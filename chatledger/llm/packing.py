@@ -77,8 +77,9 @@ def tokenized(docs: DataFrame, vocabulary: str, doc_id: str, text: str, end_toke
     prepare_session(docs.sparkSession)
 
     def encode(texts: Texts, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        starts, ends, first = byte_level_pieces(texts)
-        tokens, per_piece = byte_level_cache(vocabulary).lookup(texts, starts, ends)
+        cache = byte_level_cache(vocabulary)
+        starts, ends, first = byte_level_pieces(texts, cache.added)
+        tokens, per_piece = cache.lookup(texts, starts, ends)
         edges = np.concatenate([[0], np.cumsum(per_piece)])[first]
         counts = np.diff(edges)
         short = tokens.astype("<u2")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -29,8 +30,8 @@ Encoder = Callable[[Sequence[str]], Sequence[Sequence[int]]]
 class TokenCache:
     """Tokens of words by name: sorted names that point into one token array."""
 
-    def __init__(self, encode: Encoder):
-        self.encode = encode
+    def __init__(self, encode: Encoder, added: Sequence[str] = ()):
+        self.encode, self.added = encode, added
         self.clear()
 
     def clear(self) -> None:
@@ -85,17 +86,22 @@ def byte_level_cache(path: str) -> TokenCache:
 
     In such a vocabulary a token's id is also its merge rank, so the merges run
     in tiktoken, which gives the same ids as the tokenizers library in a
-    fraction of its time.
+    fraction of its time. The file's added tokens keep their ids where a text
+    spells them out, as in that library.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     letters = _byte_characters()
     ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
-    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return TokenCache(lambda words: list(map(encoding.encode_ordinary, words)))
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(words: Sequence[str]) -> list[list[int]]:
+        return [encoding.encode(w, allowed_special="all") if any(t in w for t in special) else encoding.encode_ordinary(w) for w in words]
+
+    return TokenCache(encode, tuple(special))
 
 
 @lru_cache(maxsize=4)
@@ -125,12 +131,19 @@ def _odd_spaces(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def byte_level_pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spelled_out(texts: Texts, added: Sequence[str]) -> np.ndarray:
+    """Positions where a text spells out one of the added tokens."""
+    raw = texts.data.tobytes()
+    return np.array([m.start() for token in added for m in re.finditer(re.escape(token.encode()), raw)], np.int64)
+
+
+def byte_level_pieces(texts: Texts, added: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges that byte-level BPE tokenises apart from each other.
 
     A word takes one space before it; what remains of the white space stands
     alone, its last character apart when a word follows directly. Documents
-    with white space outside ASCII stay whole. Returns starts, ends and the
+    with white space outside ASCII or with one of the ``added`` tokens stay
+    whole. Returns starts, ends and the
     first range of each document (one entry more than documents).
     """
     starts, ends, first = texts.words()
@@ -148,7 +161,7 @@ def byte_level_pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     tail = last < edges[1:]
     a = np.concatenate([starts - joined, before[rest], cut[alone], last[tail]])
     b = np.concatenate([ends, cut[rest], starts[alone], edges[1:][tail]])
-    odd = _odd_spaces(data)
+    odd = np.concatenate([_odd_spaces(data), _spelled_out(texts, added)])
     if len(odd):
         whole = np.unique(np.searchsorted(edges, odd, "right") - 1)
         keep = ~np.isin(np.searchsorted(edges, a, "right") - 1, whole)

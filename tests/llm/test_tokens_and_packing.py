@@ -15,10 +15,9 @@ from tests.llm.clean_texts import CLEAN_TEXTS
 def test_cached_tokens_equal_those_of_whole_texts(tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    texts = ["", None, "  a\n", "\n\n b  c\t d \n", "it's 's  'll", "x  y", "<|endoftext|> hi", "a b 　 c", "日本語 テキスト", " \n\tb", "\x1cq"]
+    texts = ["", None, "  a\n", "\n\n b  c\t d \n", "it's 's  'll", "x  y", "<|endoftext|> hi", "a<|endoftext|>b", "x  <|endoftext|>\n\n y  <|endoftext|>", "a b 　 c", "日本語 テキスト", " \n\tb", "\x1cq"]
     for part in text_slices(pa.array(texts)):
-        starts, ends, first = byte_level_pieces(part)
+        starts, ends, first = byte_level_pieces(part, byte_level_cache(path).added)
         tokens, counts = byte_level_cache(path).lookup(part, starts, ends)
         cuts = np.concatenate([[0], np.cumsum(counts)])[first]
         for i in range(part.count):
