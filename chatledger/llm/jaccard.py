@@ -1,13 +1,12 @@
 """Joining documents by the Jaccard similarity of their word n-gram sets.
 
-The overlap of two documents is their entry in the product of the document by
-n-gram matrix with its transpose. Only parts of that product can reach the
-threshold, and only those are computed, in blocks:
+Pairs that cannot reach the threshold are filtered out in blocks, and the sets
+of the remaining pairs are intersected:
 
 1. Documents with equal sets become one node.
 2. Two sets that are similar enough share one of the rarest n-grams of each (a
-   share of the set that follows from its size), so only these enter the
-   matrix. Which n-grams are frequent is estimated on all documents; a wrong
+   share of the set that follows from its size), so only these are
+   compared. Which n-grams are frequent is estimated on all documents; a wrong
    estimate costs time, not links.
 3. Nodes that share such an n-gram are compared in blocks of bounded size. Each
    node carries a bitmap of the parities of its n-grams' hash buckets; where two
