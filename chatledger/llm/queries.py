@@ -52,7 +52,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC and list the records read back."""
     path = f"{run_folder(spark, 'llm')}/warc"
     warc.write_warc(read(spark, folder, "pages", "page_id", "url", "html"), path)
-    page = lambda field: F.regexp_extract(field, rf"{warc.ID_PREFIX}(-?\d+)", 1).cast("long")
+    page = lambda field: F.regexp_extract(field, rf"{warc.ID_PREFIX}(-?\d+)", 1).try_cast("long")
     return warc.read_warc(spark, path).select(
         page(F.col("record_id")).alias("page_id"),
         "payload_bytes",

@@ -13,7 +13,8 @@ records. Chains are followed by pointer jumping: candidates that directly
 follow each other first merge into runs, then links between runs double in
 length each step.
 
-Defined cases: a null payload is empty; a null URL gives no target field; line
+Defined cases: a page without an id is stored in full as ``urn:page:none``; a
+null payload is empty; a null URL gives no target field; line
 ends in a URL are percent-encoded; rows that repeat a page give a record each;
 other columns are not stored; what follows a damaged record is not reached.
 """
@@ -29,6 +30,7 @@ VERSION_LINE = "WARC/1.1\r\n"
 BLANK_LINE = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID_PREFIX = "urn:page:"
+NO_ID = "none"
 DEFAULT_DATE = "1970-01-01T00:00:00Z"
 
 HEX_BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -71,7 +73,7 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
     record = F.concat(
         F.lit(VERSION_LINE),
         field("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        field("WARC-Record-ID", F.concat(F.lit(f"<{ID_PREFIX}"), F.col("id"), F.lit(">"))),
+        field("WARC-Record-ID", F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(F.col("id").cast("string"), F.lit(NO_ID)), F.lit(">"))),
         field("WARC-Date", F.lit(date)),
         F.coalesce(field("WARC-Target-URI", target), F.lit("")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(content.cast("binary")))),

@@ -99,3 +99,11 @@ def test_toxicity_on_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert len({r.score for r in toxicity.with_scores(odd, model).collect()}) == 1
     assert toxicity.train(docs.limit(0)).intercept == -40
+
+
+def test_records_after_a_page_without_id_are_read(spark):
+    pages = [(1, "a", "first"), (None, "b", "second"), (3, "c", "third")]
+    path = f"{run_folder(spark, 'test')}/warc_null"
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    found = sorted(r.record_id.strip("<>") for r in warc.read_warc(spark, path).collect())
+    assert found == ["urn:page:1", "urn:page:3", "urn:page:none"]
