@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.llm import bytespans, jaccard, mixing, packing, quality, recompression, topk, toxicity, urlrules, warc
+from chatledger.llm import (
+    bpe, bytespans, infill, jaccard, mixing, packing, quality, recompression, topk, toxicity, urlrules, warc, whitening,
+)
 from chatledger.session import run_folder, table_path
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 SOURCE_WEIGHTS = (5, 2, 1)
 NEIGHBOURS = 20
@@ -105,3 +108,31 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every string of 400 bytes that stands more than once."""
     cleaned = bytespans.remove_repeated_bytes(read(spark, folder, "documents", "doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document in three for fill-in-the-middle training, with digests of the example and of the text put back."""
+    examples = infill.to_infill(read(spark, folder, "documents", "doc_id", "text"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding."""
+    whitened = whitening.whiten(read(spark, folder, "embeddings", "vec_id", "embedding"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode it again, with digests of the ids and of the text."""
+    vocabulary = tokenizer_file(WORD_VOCABULARY)
+    ids = bpe.encode(read(spark, folder, "documents", "doc_id", "text"), vocabulary)
+    return bpe.decode(ids, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from chatledger.llm.textbytes import Texts, text_slices
 from chatledger.session import run_folder
 
 # Where ``staged`` put the frames it returned.
@@ -49,7 +50,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def extended(schema: StructType, added: dict[str, str]) -> StructType:
+def extended(schema: StructType, added: dict[str, str | DataType]) -> StructType:
     """``schema`` with further columns, given by name and type."""
     result = StructType(list(schema.fields))
     for name, kind in added.items():
@@ -57,6 +58,25 @@ def extended(schema: StructType, added: dict[str, str]) -> StructType:
     return result
 
 
+def with_text_columns(docs: DataFrame, text: str, added: dict[str, str | DataType], compute: Callable[[Texts, pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``docs`` with further columns that ``compute`` derives from slices of its texts and their rows.
+
+    ``added`` gives their names and types. Columns of ``docs`` with these names
+    are replaced.
+    """
+    prepare_session(docs.sparkSession)
+    docs = docs.drop(*added)
+    kept, place = list(docs.columns), docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(place)):
+                own = batch.slice(texts.first, texts.count)
+                yield pa.RecordBatch.from_arrays([*own.columns, *compute(texts, own)], [*kept, *added])
+
+    return docs.mapInArrow(run, extended(docs.schema, added))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Regroup sorted batches so that rows equal in the first ``keys`` columns stay together."""
     held: list[pa.RecordBatch] = []

@@ -73,7 +73,7 @@ class TokenCache:
         return self.tokens[index], count
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -94,7 +94,7 @@ def byte_level_cache(path: str) -> TokenCache:
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    letters = _byte_characters()
+    letters = byte_characters()
     ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
