@@ -19,8 +19,9 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ from chatledger.llm.tokens import BYTE_LEVEL_PATTERN, TokenCache, byte_character
 REMEMBERED_BYTES = 64
 REMEMBERED_WORDS = 200_000
 
+# Letters that no composition or context changes, so that plain string methods treat them as the library does.
+LATIN = re.compile("[ -~\u00a1-\u024f]*")
+
 # Token ids turned into text at once.
 DECODED_BLOCK = 65_536
 
@@ -45,48 +49,73 @@ class MergeList:
 
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]], word_end: str = ""):
         merges = list(merges)
-        self.rules = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
-        self.merged = [vocabulary[a + b] for a, b in merges]
+        self.size = max(vocabulary.values()) + 1
+        pairs = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges])
+        self.order = np.argsort(pairs)
+        self.pairs = pairs[self.order]
+        self.merged = np.array([vocabulary[a + b] for a, b in merges])
         self.lookahead = _lookahead(merges, word_end)
         # A block as long as the longest token always frees at least one token.
         self.block = max(self.lookahead, *(len(a + b) for a, b in merges))
 
-    def merge(self, tokens: list[int]) -> tuple[list[int], list[int]]:
-        """Tokens after all merges, and how many of the given ones each covers.
+    def _ranks(self, tokens: np.ndarray, window: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the rule for each token at ``at`` and the next of its window; the number of rules if none."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        wanted = tokens[at] * self.size + tokens[after]
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        applies = (self.pairs[place] == wanted) & (after > at) & (window[at] == window[after])
+        return np.where(applies, self.order[place], len(self.pairs))
+
+    def merge(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Apply all rules inside windows of the given lengths.
 
-        The rule of lowest rank goes first, at its leftmost place.
+        Returns the tokens left, how many of the given ones each covers, and its
+        window. In each step, every window merges the pair of its lowest rank,
+        from left to right.
         """
-        rules, never = self.rules, len(self.merged)
-        tokens, lengths = list(tokens), [1] * len(tokens)
-        ranks = [rules.get(pair, never) for pair in zip(tokens, tokens[1:])]
-        while ranks and (rank := min(ranks)) < never:
-            i = ranks.index(rank)
-            tokens[i] = self.merged[rank]
-            lengths[i] += lengths.pop(i + 1)
-            del tokens[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rules.get((tokens[i - 1], tokens[i]), never)
-            if i < len(ranks):
-                ranks[i] = rules.get((tokens[i], tokens[i + 1]), never)
-        return tokens, lengths
-
-    def stream(self, symbols: Iterable[int]) -> Iterator[int]:
-        """Tokens of one word's symbols, each emitted once it is stable.
-
-        What remains at the end of the word is stable by then.
+        window, spans = np.repeat(np.arange(len(lengths)), lengths), np.ones(len(tokens), np.int64)
+        ranks = self._ranks(tokens, window, np.arange(len(tokens)))
+        finished = []
+        while len(tokens):
+            first = np.flatnonzero(np.diff(window, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(ranks, first), np.diff(first, append=len(tokens)))
+            tokens, at = tokens.copy(), np.flatnonzero((ranks == best) & (ranks < len(self.pairs)))
+            # Of neighbouring places, as in a run of one letter, every second one merges.
+            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
+            tokens[at] = self.merged[ranks[at]]
+            spans[at] += spans[at + 1]
+            keep = best < len(self.pairs)
+            finished.append((tokens[~keep], spans[~keep], window[~keep]))
+            keep[at + 1] = False
+            place = np.cumsum(keep) - 1
+            tokens, spans, window, ranks, at = tokens[keep], spans[keep], window[keep], ranks[keep], place[at]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = self._ranks(tokens, window, changed)
+        if not finished:
+            return tokens, spans, window
+        tokens, spans, window = (np.concatenate(part) for part in zip(*finished))
+        order = np.argsort(window, kind="stable")
+        return tokens[order], spans[order], window[order]
+
+    def stream(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens of many words, each read through a window of bounded length.
+
+        Yields stable tokens with the numbers of their words. A word longer than
+        the window comes in several parts; those of one word are in order.
         """
-        window: list[int] = []
-        for symbol in symbols:
-            window.append(symbol)
-            if len(window) == self.lookahead + self.block:
-                end = 0
-                for token, length in zip(*self.merge(window)):
-                    if end + length > self.block:
-                        break
-                    end += length
-                    yield token
-                del window[:end]
-        yield from self.merge(window)[0]
+        word = np.flatnonzero(lengths)
+        begin, end = (np.cumsum(lengths) - lengths)[word], np.cumsum(lengths)[word]
+        while len(word):
+            size = np.minimum(end - begin, self.lookahead + self.block)
+            at = np.arange(int(size.sum())) + np.repeat(begin - np.cumsum(size) + size, size)
+            tokens, spans, window = self.merge(symbols[at], size)
+            read = np.cumsum(spans) - (np.cumsum(size) - size)[window]
+            last = begin + size == end  # nothing follows that could change a token
+            stable = last[window] | (read <= self.block)
+            yield tokens[stable], word[window[stable]]
+            begin = begin + np.bincount(window[stable], spans[stable], len(word)).astype(np.int64)
+            word, begin, end = word[~last], begin[~last], end[~last]
 
 
 def _lookahead(merges: list[tuple[str, str]], word_end: str) -> int:
@@ -114,7 +143,7 @@ def _lookahead(merges: list[tuple[str, str]], word_end: str) -> int:
 class Vocabulary:
     """A byte-pair vocabulary file in the tokenizers library's JSON format.
 
-    Normalisation and splitting into words follow the file. Plain ASCII takes a
+    Normalisation and splitting into words follow the file. Latin text takes a
     short path; the library's own normaliser and splitter treat the rest.
     """
 
@@ -129,41 +158,60 @@ class Vocabulary:
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.merges = MergeList(self.ids, pairs, self.word_end)
         self.added = {token["content"]: token["id"] for token in content["added_tokens"]}
-        self.at_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
+        self.at_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")" if self.added else "(?!)()")
         library = Tokenizer.from_file(path)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.lowers = '"Lowercase"' in json.dumps(content["normalizer"])
         splits = [s["pattern"]["Regex"] for s in content["pre_tokenizer"].get("pretokenizers", []) if s["type"] == "Split"]
         self.pattern = regex.compile(splits[0] if splits else BYTE_LEVEL_PATTERN)
         self.byte_level = content["decoder"] is not None and content["decoder"]["type"] == "ByteLevel"
-        self.characters = {b: c for c, b in byte_characters().items()}
-        self.encode_word = lru_cache(REMEMBERED_WORDS)(lambda word: self.merges.merge(self.symbols(word))[0])
-        self.cache = TokenCache(lambda texts: [list(self.stream(text)) for text in texts])
-
-    def words(self, text: str) -> Iterable[str]:
-        """The parts of a text that are encoded apart, each byte written as one character."""
-        if text.isascii() and text.isprintable():
-            words = self.pattern.findall(text.lower() if self.lowers else text)
-            return words if self.word_end else [word.replace(" ", self.characters[32]) for word in words]
+        letters = byte_characters()
+        self.as_bytes = {ord(c): b for c, b in letters.items()}
+        self.symbol, self.last_symbol = np.zeros((2, 256), np.int64)
+        for character, byte in letters.items():
+            self.symbol[byte], self.last_symbol[byte] = self.ids[character], self.ids[character + self.word_end]
+        self.known: dict[bytes, list[int]] = {}
+        self.cache = TokenCache(self.encode_texts)
+
+    def words(self, text: str) -> list[bytes]:
+        """The parts of a text that are encoded apart."""
+        if LATIN.fullmatch(text):
+            return [word.encode() for word in self.pattern.findall(text.lower() if self.lowers else text)]
         if self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
-        return [word for word, _ in self.splitter.pre_tokenize_str(text)]
-
-    def symbols(self, word: str) -> list[int]:
-        """The ids that merging starts from."""
-        return [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.word_end]]
-
-    def stream(self, text: str) -> Iterator[int]:
-        """Token ids of a text, in order.
-
-        A short word fits into one window and is stable at its end.
-        """
-        for part in self.at_added.split(text) if self.at_added else [text]:
-            if part in self.added:
-                yield self.added[part]
-                continue
-            for word in self.words(part) if part else ():
-                yield from self.encode_word(word) if len(word) <= REMEMBERED_BYTES else self.merges.stream(self.symbols(word))
+        return [word.translate(self.as_bytes).encode("latin-1") for word, _ in self.splitter.pre_tokenize_str(text)]
+
+    def encode_words(self, words: Sequence[bytes]) -> list[list[int]]:
+        """Token ids of each of some words, which aren't empty."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols, last = self.symbol[data], np.cumsum(lengths) - 1
+        symbols[last] = self.last_symbol[data[last]]
+        found: list[list[int]] = [[] for _ in words]
+        for tokens, word in self.merges.stream(symbols, lengths):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            ids = tokens.tolist()
+            for i, a, b in zip(word[first].tolist(), first.tolist(), [*first[1:].tolist(), len(ids)]):
+                found[i] += ids[a:b]
+        return found
+
+    def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
+        """Token ids of each text. Short words are remembered."""
+        parts: list[list[bytes | str]] = []
+        for text in texts:
+            if self.at_added.search(text) is None:
+                parts.append(self.words(text))
+            else:
+                split = (([part] if part in self.added else self.words(part)) for part in self.at_added.split(text) if part)
+                parts.append([*chain.from_iterable(split)])
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known and word not in self.added]
+        found = dict(zip(new, self.encode_words(new)))
+        self.known |= {word: ids for word, ids in found.items() if len(word) <= REMEMBERED_BYTES}
+        found |= {token: [i] for token, i in self.added.items()}
+        known = self.known
+        return [[i for word in words for i in (known.get(word) or found[word])] for words in parts]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in order, and where each text's tokens begin (with a last end).
@@ -178,9 +226,9 @@ class Vocabulary:
         counts = np.zeros(len(starts), np.int64)
         counts[short] = short_counts
         if len(long):
-            streamed = [np.fromiter(self.stream(bytes(texts.data[starts[i] : ends[i]]).decode()), np.int32) for i in long.tolist()]
+            streamed = self.encode_texts([bytes(texts.data[starts[i] : ends[i]]).decode() for i in long.tolist()])
             places = np.repeat(np.cumsum(counts)[long], [len(s) for s in streamed])
-            tokens = np.insert(tokens, places, np.concatenate(streamed))
+            tokens = np.insert(tokens, places, np.fromiter(chain.from_iterable(streamed), np.int32))
             counts[long] = [len(s) for s in streamed]
         return tokens, np.concatenate([[0], np.cumsum(counts)])[first]
 

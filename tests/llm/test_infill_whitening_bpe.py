@@ -131,13 +131,27 @@ def test_tokens_and_text_equal_those_of_the_library(spark, made_docs, tokenizers
     assert bpe.decode(bpe.encode(docs.limit(0), path), path).count() == 0
 
 
+def merged(merges, tokens) -> list[int]:
+    """Apply the rules one at a time: the lowest rank first, at its leftmost place."""
+    rules = {pair: (rank, new) for pair, rank, new in zip(merges.pairs.tolist(), merges.order.tolist(), merges.merged[merges.order].tolist())}
+    tokens = list(tokens)
+    while found := [(*rules[a * merges.size + b], i) for i, (a, b) in enumerate(zip(tokens, tokens[1:])) if a * merges.size + b in rules]:
+        _, new, i = min(found, key=lambda f: (f[0], f[2]))
+        tokens[i : i + 2] = [new]
+    return tokens
+
+
 def test_tokens_leave_the_window_unchanged(tokenizers):
-    merges = bpe.vocabulary_of(f"{tokenizers}/word_bpe_49k.json").merges
     vocabulary = bpe.vocabulary_of(f"{tokenizers}/word_bpe_49k.json")
     draw = np.random.default_rng(8)
-    for letters in ("exhilarating", "ab", "theinaoncls"):
-        symbols = vocabulary.symbols("".join(draw.choice(list(letters), 5000)))
-        assert list(merges.stream(symbols)) == merges.merge(symbols)[0]
+    words = ["".join(draw.choice(list(letters), n)) for letters, n in (("exhilarating", 2500), ("a", 2001), ("ab", 1500), ("ehint", 7), ("th", 2))]
+    parts = [vocabulary.symbol[np.frombuffer(w.encode(), np.uint8)] for w in words]
+    found = [[] for _ in words]
+    for tokens, word in vocabulary.merges.stream(np.concatenate(parts), np.array([len(p) for p in parts])):
+        assert len(tokens) <= len(words) * (vocabulary.merges.lookahead + vocabulary.merges.block)
+        for token, i in zip(tokens.tolist(), word.tolist()):
+            found[i].append(token)
+    assert found == [merged(vocabulary.merges, p.tolist()) for p in parts]
 
 
 def test_lookahead_follows_chains_of_rules():
@@ -145,8 +159,9 @@ def test_lookahead_follows_chains_of_rules():
     # A d read after abc takes its c, which frees b, which takes a.
     merges = bpe.MergeList(ids, [("c", "d"), ("b", "c"), ("a", "b")])
     assert merges.lookahead == 3
-    assert merges.merge([0, 1, 2])[0] == [ids["a"], ids["bc"]]
-    assert merges.merge([0, 1, 2, 3])[0] == [ids["ab"], ids["cd"]]
+    tokens, spans, window = merges.merge(np.array([0, 1, 2, 0, 1, 2, 3]), np.array([3, 4]))
+    assert tokens.tolist() == [ids["a"], ids["bc"], ids["ab"], ids["cd"]]
+    assert (spans.tolist(), window.tolist()) == ([1, 2, 2, 2], [0, 0, 1, 1])
     with pytest.raises(ValueError):
         bpe.MergeList(ids | {"abc": 7}, [("ab", "c")])
 
