@@ -133,18 +133,19 @@ def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _blocks(nodes: DataFrame) -> DataFrame:
     """Nodes by shared n-gram, cut into blocks; a pair of blocks meets under one key.
 
-    N-grams shared by exactly the same nodes give one group only.
+    N-grams shared by exactly the same nodes give one group only. Two groups
+    count as the same if two independent 64-bit sums of their nodes agree.
     """
     together = Window.partitionBy("gram")
     shared = staged(
         nodes.select("node", F.explode("rarest").alias("gram"))
         .withColumn("members", F.count("*").over(together))
         .where("members > 1")
-        .withColumn("who", F.sum(F.hash("node").cast("long")).over(together))
-        .withColumn("least", F.min("node").over(together)),
+        .withColumn("who", F.bit_xor(F.xxhash64("node")).over(together))
+        .withColumn("also", F.bit_xor(F.xxhash64(F.lit(1), F.hash("node"), "node")).over(together)),
         "shared",
     )
-    groups = shared.groupBy("members", "who", "least").agg(F.min("gram").alias("gram")).select("gram")
+    groups = shared.groupBy("members", "who", "also").agg(F.min("gram").alias("gram")).select("gram")
     count = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
     blocks = staged(
         shared.join(groups, "gram")

@@ -82,7 +82,7 @@ def test_common_passages_and_lines_are_spread(spark, monkeypatch):
     draw = np.random.default_rng(3)
     line = " ".join(f"common{i}" for i in range(20))
     own = lambda: " ".join(f"w{x}" for x in draw.integers(0, 10**6, 20))
-    docs = spark.createDataFrame([(i, f"{own()} {line} {own()}") for i in range(1500)], "doc_id long, text string").repartition(4).localCheckpoint()
+    docs = spark.createDataFrame([(i, f"{own()} {line} {own()}") for i in range(1500)], "doc_id long, text string").repartition(4).checkpoint()
     filed = recompression._filed(docs, 13, 1).groupBy("symbol").agg(F.sum(F.length("windows")).alias("n")).toPandas()
     assert filed.n.max() < 0.05 * filed.n.sum()
     groups = []
@@ -112,6 +112,16 @@ def test_similar_documents(made_docs):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_groups_whose_nodes_have_equal_short_hashes_stay_apart(spark):
+    nodes = spark.range(400_000).select(F.xxhash64("id").alias("id"))
+    twins = nodes.groupBy(F.hash("id")).agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").first()
+    # Node -1 shares one n-gram with each of two nodes that have the same 32-bit hash.
+    rows = [(-1, [10, 20]), (twins.a, [10]), (twins.b, [20])]
+    blocks = jaccard._blocks(spark.createDataFrame(rows, "node long, rarest array<long>"))
+    met = {frozenset(r.nodes) for r in blocks.groupBy("gram").agg(F.collect_set("node").alias("nodes")).collect()}
+    assert met == {frozenset((-1, twins.a)), frozenset((-1, twins.b))}
+
+
 def test_spanning_forest_connects_with_the_fewest_closest_edges():
     a, b = np.array([0, 1, 0, 3, 0]), np.array([1, 2, 2, 4, 1])
     chosen = jaccard.spanning_forest(a, b, np.array([5, 1, 2, 9, 5]), 6)
