@@ -56,6 +56,25 @@ def order_copies(orders: DataFrame) -> DataFrame:
     return orders.groupBy("orderId", "cityCode").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def merge_message_state(state: DataFrame) -> DataFrame:
+    """One state per order from several partial ones (see :func:`message_aggregates`)."""
+    return state.groupBy("orderId").agg(
+        F.min("first_courier_message").alias("first_courier_message"),
+        F.min("first_customer_message").alias("first_customer_message"),
+        F.sum("courier_rows").alias("courier_rows"),
+        F.sum("customer_rows").alias("customer_rows"),
+        F.min("opener_sender").alias("opener_sender"),
+        F.min("conversation_started_at").alias("conversation_started_at"),
+        F.max("last_message_time").alias("last_message_time"),
+        F.max("latest").alias("latest"),
+    )
+
+
+def merge_order_copies(state: DataFrame) -> DataFrame:
+    """One count per order and city from several partial ones."""
+    return state.groupBy("orderId", "cityCode").agg(F.sum("copies").alias("copies"))
+
+
 def finish(state: DataFrame) -> DataFrame:
     """Summary columns from per-order state joined with city copies."""
     c = F.col("copies")
@@ -82,6 +101,31 @@ def summarize(messages: DataFrame, orders: DataFrame) -> DataFrame:
     return finish(state).select(*SUMMARY_COLUMNS)
 
 
+def summary_changes(messages: DataFrame, orders: DataFrame, new_messages: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The summaries that new rows add or change, with ``change`` ('new' or 'changed') and their values afterwards.
+
+    Only orders that the new rows name are summarized. Their old rows are
+    aggregated once; merging the new rows' aggregates into that gives the state
+    afterwards. Putting the result over the old summaries by (order, city) gives
+    the summaries of all rows.
+    """
+    touched = new_messages.select("orderId").union(new_orders.select("orderId")).distinct()
+    old_state = message_aggregates(messages.join(touched, "orderId", "left_semi"))
+    old_copies = order_copies(orders.join(touched, "orderId", "left_semi"))
+    state = merge_message_state(old_state.unionByName(message_aggregates(new_messages)))
+    copies = merge_order_copies(old_copies.unionByName(order_copies(new_orders)))
+
+    before = finish(old_state.join(old_copies, "orderId")).select(
+        F.col("order_id").alias("_order"), F.col("city_code").alias("_city"), F.struct(*SUMMARY_COLUMNS).alias("_old")
+    )
+    after = finish(state.join(copies, "orderId")).select(*SUMMARY_COLUMNS)
+    same_key = (F.col("order_id") == F.col("_order")) & F.col("city_code").eqNullSafe(F.col("_city"))
+    compared = after.join(before, same_key, "left")
+    return compared.where(~F.struct(*SUMMARY_COLUMNS).eqNullSafe(F.col("_old"))).select(
+        F.when(F.col("_order").isNull(), "new").otherwise("changed").alias("change"), *SUMMARY_COLUMNS
+    )
+
+
 # The same summary as Spark SQL text over two named relations, for catalog
 # views that must re-read their tables on every query.
 SUMMARY_VIEW_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators import conversation, feedops, graph, ingest, models, reports, sketches, summary
+from chatledger.operators import conversation, feedops, graph, ingest, load, models, reports, sketches, summary
 from chatledger.session import balanced, prepare, shared_root
 from chatledger.sources.tables import read_feed, read_messages, read_orders
 
@@ -130,6 +130,11 @@ def conversation_duration_by_city(spark: SparkSession, folder: str) -> DataFrame
     return reports.conversation_duration_by_city(_summary(spark, folder))
 
 
+def peak_open_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most conversations open at once per city and day, and when."""
+    return load.peak_open_conversations(_summary(spark, folder))
+
+
 def summary_as_of(spark: SparkSession, folder: str, cutoff: str = "2024-05-15T00:00:00Z") -> DataFrame:
     """The summary using only messages sent at or before ``cutoff``."""
     prepare(spark)
@@ -246,6 +251,16 @@ def unanswered_waits(spark: SparkSession, folder: str) -> DataFrame:
     return conversation.unanswered_waits(_messages(spark, folder))
 
 
+def courier_reply_sla_by_city(spark: SparkSession, folder: str, minutes: float = 5) -> DataFrame:
+    """Share of customer messages answered within ``minutes``, per city and day."""
+    return conversation.courier_reply_sla_by_city(_messages(spark, folder), read_orders(spark, folder), minutes)
+
+
+def stage_dwell_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each stage, per city."""
+    return conversation.stage_dwell_by_city(_messages(spark, folder), read_orders(spark, folder))
+
+
 def conversation_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's conversation as one ordered list."""
     return conversation.conversation_timelines(_messages(spark, folder))

@@ -66,6 +66,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/chatledger/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, whatever its kind, and the path in its terms."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -147,24 +147,6 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("orderId")), F.lit(buckets)).cast("int")
 
 
-def merge_message_state(state: DataFrame) -> DataFrame:
-    """Merge partial per-order message states (min / max / sum)."""
-    return state.groupBy("orderId").agg(
-        F.min("first_courier_message").alias("first_courier_message"),
-        F.min("first_customer_message").alias("first_customer_message"),
-        F.sum("courier_rows").alias("courier_rows"),
-        F.sum("customer_rows").alias("customer_rows"),
-        F.min("opener_sender").alias("opener_sender"),
-        F.min("conversation_started_at").alias("conversation_started_at"),
-        F.max("last_message_time").alias("last_message_time"),
-        F.max("latest").alias("latest"),
-    )
-
-
-def merge_city_state(state: DataFrame) -> DataFrame:
-    return state.groupBy("orderId", "cityCode").agg(F.sum("copies").alias("copies"))
-
-
 VERSIONS = "_versions"  # manifest folder; Spark skips names starting with "_" when reading data
 
 
@@ -284,10 +266,10 @@ class SummaryTable:
             keep = F.col(BUCKET).isin(touched_list)
             cur_msg = self._current("message_state", epoch).where(keep)
             cur_city = self._current("city_state", epoch).where(keep)
-            msg = merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET))).withColumn(
+            msg = summary.merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET))).withColumn(
                 BUCKET, _bucket(self.buckets)
             )
-            city = merge_city_state(cur_city.drop(BUCKET).unionByName(bo.drop(BUCKET))).withColumn(
+            city = summary.merge_order_copies(cur_city.drop(BUCKET).unionByName(bo.drop(BUCKET))).withColumn(
                 BUCKET, _bucket(self.buckets)
             )
             msg = msg.persist(StorageLevel.MEMORY_AND_DISK)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chatledger.operators import feedops, ingest, summary
@@ -60,7 +62,7 @@ def test_feed_summary_and_rejects_are_landed(spark, odd_dir):
     got = spark_rows(landing.feed_conversation_summary(spark, odd_dir, database, root))
     assert_same_rows(got, spark_rows(batch.feed_conversation_summary(spark, odd_dir)), "feed summary")
     assert_same_rows(
-        spark_rows(spark.table(f"`{database}`.`rejects`")), spark_rows(batch.feed_rejects(spark, odd_dir)), "rejects"
+        spark_rows(sinks.landed(spark, f"`{database}`.`rejects`")), spark_rows(batch.feed_rejects(spark, odd_dir)), "rejects"
     )
 
 
@@ -130,3 +132,48 @@ def test_dedup_messages_keeps_one_of_each(spark, odd_dir):
 def test_summary_sql_reads_catalog_tables(spark, odd_dir):
     # The view text is plain Spark SQL over any two named relations.
     assert "GROUP BY orderId" in summary.summary_sql("m", "o")
+
+
+def test_weekly_runs_survive_breaks_and_sessions(spark, odd_dir, monkeypatch):
+    root, database = run_folder(spark, "weekly-test"), f"weekly_{uuid.uuid4().hex[:8]}"
+    append, calls = sinks.append, []
+
+    def breaks_off(df, table, load=None):
+        calls.append(table)
+        if len(calls) == 6:  # in the second run, after its messages were appended
+            raise RuntimeError("made up for the test")
+        append(df, table, load)
+
+    monkeypatch.setattr(sinks, "append", breaks_off)
+    with pytest.raises(RuntimeError):
+        landing.weekly_feed_landing(spark, odd_dir, database, root)
+    # A new session knows no table, but finds their files.
+    for table in ("messages", "orders", "rejects", "runs", "conversation_summary"):
+        spark.sql(f"DROP TABLE `{database}`.`{table}`")
+    log = spark_rows(landing.weekly_feed_landing(spark, odd_dir, database, root))
+    assert_same_rows(spark_rows(landing.weekly_feed_landing(spark, odd_dir, database, root)), log, "finished runs")
+
+    messages, orders = (sinks.landed(spark, f"`{database}`.`{name}`") for name in ("messages", "orders"))
+    assert_same_rows(spark_rows(summary.tag_landed(messages, orders)), spark_rows(batch.routed_feed(spark, odd_dir)), "landed")
+    stored = spark_rows(spark.table(f"`{database}`.`conversation_summary`"))
+    assert_same_rows(stored, spark_rows(batch.feed_conversation_summary(spark, odd_dir)), "stored summary")
+    log.sort()
+    assert [r[0] for r in log] == [1, 2, 3, 4, 5]
+    assert sum(r[1] for r in log) == read_feed(spark, odd_dir).count()
+    assert [r[4] for r in log] == [sum(r[2] for r in log[: i + 1]) for i in range(5)]
+    assert log[-1][4:] == (messages.count(), orders.count(), len(stored))
+
+
+def test_view_over_one_database_counts_history_once(spark, odd_dir):
+    root, database = run_folder(spark, "twice-test"), f"twice_{uuid.uuid4().hex[:8]}"
+    landing.summary_view(spark, odd_dir, database, root)
+    landing.summary_view(spark, odd_dir, database, root)
+    feed = batch.routed_feed(spark, odd_dir).where("route = 'message'").count()
+    assert spark.table(f"`{database}`.`messages`").count() == read_messages(spark, odd_dir).count() + 2 * feed
+
+
+def test_lines_keep_a_byte_order_mark_at_the_start_of_a_file(spark):
+    path = f"{run_folder(spark, 'bom-test')}/lines"
+    lines = ["﻿{}", "﻿﻿", "", "é"]
+    sinks.write_text(spark.createDataFrame([(x,) for x in lines], "value string").repartition(4), path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(lines)
