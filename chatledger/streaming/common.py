@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.schema import FEED_SCHEMA
+from chatledger.streaming import compaction
 
 EPOCH = "epoch"
 
@@ -46,6 +47,7 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
         .partitionBy(EPOCH)
         .parquet(path)
     )
+    compaction.wrote(f"{path}/{EPOCH}={epoch}")
 
 
 def with_epoch(schema: T.StructType) -> T.StructType:
@@ -58,8 +60,37 @@ def init_epochs(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_epoch`, with their ``epoch``."""
-    return spark.read.schema(with_epoch(schema)).parquet(path)
+    """All rows written by :func:`write_epoch`, merged or not, with their ``epoch``."""
+    # Single batches are listed before the segments: a merge that ends in between then hides them, not their rows.
+    single = spark.read.schema(with_epoch(schema)).parquet(path)
+    merged = compaction.segments(spark, path)
+    return _with_segments(single, merged, merged[-1].last if merged else None)
+
+
+def _with_segments(single: DataFrame, merged: list[compaction.Segment], after: int | None) -> DataFrame:
+    """The rows of segments and of the batches after ``after``."""
+    rows = single if after is None else single.where(F.col(EPOCH) > after)
+    if not merged:
+        return rows
+    return rows.unionByName(single.sparkSession.read.schema(single.schema).parquet(*[s.path for s in merged]))
+
+
+def compact_epochs(
+    spark: SparkSession, path: str, schema: T.StructType, last: int, keys: list[str] | None = None,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+) -> None:
+    """Merge the batches up to ``last`` of a table written by :func:`write_epoch`.
+
+    With ``keys``, the table is a log of changed rows and only the newest row of
+    each key stays.
+    """
+    single = spark.read.schema(with_epoch(schema)).parquet(path).where(F.col(EPOCH) <= last)
+
+    def rows_of(merged: list[compaction.Segment], after: int | None) -> DataFrame:
+        rows = _with_segments(single, merged, after)
+        return latest_rows(rows, keys).withColumn(EPOCH, F.lit(last).cast("bigint")) if keys else rows
+
+    compaction.compact(spark, path, EPOCH, last, rows_of, keys is not None, target_bytes)
 
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:

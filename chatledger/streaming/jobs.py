@@ -10,7 +10,10 @@
 * :func:`start_message_windows`, :func:`start_publish_rate`,
   :func:`start_dedup` - monitoring aggregations.
 * :func:`start_bursts`, :func:`start_alerts` - per-order results recomputed
-  for the orders a micro-batch touches, from the messages landed so far.
+  for the orders a micro-batch touches; alerts wait until they are due.
+
+Long-running streams merge their files with the ``compact`` functions (see
+:mod:`chatledger.streaming.compaction`).
 
 Every sink writes its batch as an ``epoch`` partition (see
 :mod:`chatledger.streaming.common`), so retries replace their own output and
@@ -35,8 +38,10 @@ from chatledger.schema import (
     REJECT_SCHEMA,
     SUMMARY_COLUMNS,
 )
+from chatledger.streaming import compaction
 from chatledger.streaming.common import (
     EPOCH,
+    compact_epochs,
     init_epochs,
     latest_rows,
     read_epochs,
@@ -90,6 +95,12 @@ def read_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def compact_landed(spark: SparkSession, root: str, last: int, **options) -> None:
+    """Merge the files of the tables written by :func:`start_ingest`, up to batch ``last``."""
+    for name, schema in (("messages", MESSAGE_SCHEMA), ("orders", ORDER_SCHEMA), ("rejects", REJECT_SCHEMA)):
+        compact_epochs(spark, f"{root}/{name}", schema, last, **options)
+
+
 # --- live summary ----------------------------------------------------------------
 
 
@@ -129,6 +140,13 @@ def read_live_summary(spark: SparkSession, root: str, state_schemas: tuple) -> D
     return summary.finish(msg.join(city, "orderId")).select(*SUMMARY_COLUMNS)
 
 
+def compact_live_summary(spark: SparkSession, root: str, last: tuple[int, int], **options) -> None:
+    """Drop outdated rows of the two change logs, up to the last finished batch of each stream."""
+    msg_schema, city_schema = live_state_schemas(spark)
+    compact_epochs(spark, f"{root}/message_state", msg_schema, last[0], ["orderId"], **options)
+    compact_epochs(spark, f"{root}/city_state", city_schema, last[1], ["orderId", "cityCode"], **options)
+
+
 def live_state_schemas(spark: SparkSession) -> tuple:
     """Schemas of the two live-summary state tables."""
     empty = spark.createDataFrame([], MESSAGE_SCHEMA)
@@ -165,6 +183,7 @@ def write_versions(df: DataFrame, root: str, epoch: int, buckets: list[int] | No
         .partitionBy(EPOCH, BUCKET)
         .parquet(root)
     )
+    compaction.wrote(f"{root}/{EPOCH}={epoch}", f"{root}/{VERSIONS}/{EPOCH}={epoch}")
     if buckets is not None:
         spark = df.sparkSession
         (
@@ -193,20 +212,36 @@ def read_newest(spark: SparkSession, root: str, stored: T.StructType, before_epo
     versions from that batch on, as a retried batch must.
     """
     versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/{VERSIONS}")
+    rows = spark.read.schema(stored).parquet(root)
+    merged = compaction.segments(spark, root, before_epoch)
     if before_epoch is not None:
         versions = versions.where(F.col(EPOCH) < F.lit(before_epoch))
+    if merged:
+        versions = versions.where(F.col(EPOCH) > F.lit(merged[-1].last))
     newest = versions.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH)).collect()
-    rows = spark.read.schema(stored).parquet(root)
-    if not newest:
-        return rows.where(F.lit(False)).drop(EPOCH)
     by_epoch: dict[int, list[int]] = {}
     for r in newest:
         by_epoch.setdefault(r[EPOCH], []).append(r[BUCKET])
-    wanted = None
+    wanted = F.lit(False)
     for e, bs in by_epoch.items():
-        cond = (F.col(EPOCH) == F.lit(e)) & F.col(BUCKET).isin(bs)
-        wanted = cond if wanted is None else wanted | cond
-    return rows.where(wanted).drop(EPOCH)
+        wanted = wanted | ((F.col(EPOCH) == F.lit(e)) & F.col(BUCKET).isin(bs))
+    current = rows.where(wanted)
+    if merged:
+        older = spark.read.schema(stored).parquet(merged[-1].path)
+        current = current.unionByName(older.where(~F.col(BUCKET).isin([r[BUCKET] for r in newest])))
+    return current.drop(EPOCH)
+
+
+def compact_versions(spark: SparkSession, root: str, stored: T.StructType, last: int, **options) -> None:
+    """Merge the newest versions of all buckets up to batch ``last``; older versions go."""
+
+    def rows_of(merged: list[compaction.Segment], after: int | None) -> DataFrame:
+        newest = read_newest(spark, root, stored, last + 1)
+        return newest.withColumn(EPOCH, F.lit(last).cast("bigint")).select(*stored.fieldNames())
+
+    manifests = compaction.batch_folders(spark, f"{root}/{VERSIONS}", EPOCH, None, last)
+    compaction.compact(spark, root, EPOCH, last, rows_of, whole=True, **options)
+    compaction.delete_own(spark, *manifests.values())
 
 
 class SummaryTable:
@@ -240,6 +275,13 @@ class SummaryTable:
     def _current(self, part: str, before_epoch: int | None = None) -> DataFrame:
         return read_newest(self.spark, self._path(part), self._schema(part), before_epoch)
 
+    def init(self) -> None:
+        """An empty table, for streams that start without landed history."""
+        for part in ("message_state", "city_state", "summary"):
+            empty = self.spark.createDataFrame([], self._schema(part))
+            empty.write.mode("append").partitionBy(EPOCH, BUCKET).parquet(self._path(part))
+            init_versions(self.spark, self._path(part))
+
     def seed(self, messages: DataFrame, orders: DataFrame) -> None:
         """Initial load from landed history as version -1 of every bucket."""
         msg = summary.message_aggregates(messages).withColumn(BUCKET, _bucket(self.buckets))
@@ -282,6 +324,11 @@ class SummaryTable:
         finally:
             touched.unpersist()
 
+    def compact(self, last: int, **options) -> None:
+        """Merge the files of batches up to ``last`` and drop outdated versions."""
+        for part in ("message_state", "city_state", "summary"):
+            compact_versions(self.spark, self._path(part), self._schema(part), last, **options)
+
     def read(self) -> DataFrame:
         """The current summary rows: newest version of every bucket."""
         return self._current("summary").select(*SUMMARY_COLUMNS)
@@ -377,56 +424,7 @@ def read_dedup(spark: SparkSession, root: str) -> DataFrame:
     return read_epochs(spark, root, FEED_SCHEMA).drop(EPOCH)
 
 
-# --- per-order results recomputed for touched orders -----------------------------------
-
-
-def _start_per_order(
-    stream: DataFrame, root: str, checkpoint: str, compute, needed, out_schema, buckets: int = 64, **options
-) -> StreamingQuery:
-    """Land each batch's messages, then recompute ``compute`` for the touched orders.
-
-    Only the message columns of the schema ``needed`` are stored.
-
-    Landed messages are stored by (epoch, order bucket), so a batch reads
-    back only the buckets it touches (partition pruning on a bounded list of
-    bucket numbers). The result change log holds, per batch, the complete
-    current rows of every order the batch touched; the newest batch of an
-    order wins.
-    """
-    spark = stream.sparkSession
-    msg_store = BucketStore(spark, f"{root}/messages", needed, buckets)
-    msg_store.init()
-    out_path = f"{root}/results"
-    init_epochs(spark, out_path, out_schema)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        messages = ingest.messages_of(ingest.classify_feed(batch)).select(*needed.fieldNames())
-        messages = msg_store.bucket_of(messages)
-        msg_store.write(messages, epoch)
-        landed = spark.read.schema(msg_store.stored).parquet(msg_store.root).where(F.col(EPOCH) <= F.lit(epoch))
-        now = landed.where(F.col(EPOCH) == F.lit(epoch))
-        touched_buckets = [r[BUCKET] for r in now.select(BUCKET).distinct().collect()]
-        if not touched_buckets:
-            return
-        nearby = landed.where(F.col(BUCKET).isin(touched_buckets))
-        touched = now.select("orderId").distinct()
-        history = nearby.join(touched, "orderId", "left_semi").select(*needed.fieldNames())
-        write_epoch(compute(history), out_path, epoch)
-        # Orders touched now but without result rows still need a marker so
-        # older rows of theirs stop counting.
-        write_epoch(touched, f"{root}/touched", epoch)
-
-    return start(_feed_columns(stream), sink, checkpoint, **options)
-
-
-def _read_per_order(spark: SparkSession, root: str, out_schema) -> DataFrame:
-    touched = spark.read.schema(
-        T.StructType([T.StructField("orderId", T.LongType()), T.StructField(EPOCH, T.LongType())])
-    ).parquet(f"{root}/touched")
-    newest = touched.groupBy("orderId").agg(F.max(EPOCH).alias(EPOCH))
-    rows = read_epochs(spark, f"{root}/results", out_schema)
-    return rows.join(newest, ["orderId", EPOCH]).drop(EPOCH)
-
+# --- bursts and alerts per order -------------------------------------------------------
 
 BURST_SCHEMA = T.StructType(
     [
@@ -515,14 +513,75 @@ def read_bursts(spark: SparkSession, root: str) -> DataFrame:
     return BucketStore(spark, root, BURST_SCHEMA).current().drop(BUCKET)
 
 
-def start_alerts(stream: DataFrame, root: str, checkpoint: str, wait_seconds: int = 600, **options) -> StreamingQuery:
-    """Unanswered customer waits per order, kept current as messages arrive."""
-    init_epochs(stream.sparkSession, f"{root}/touched", T.StructType([T.StructField("orderId", T.LongType())]))
+# What a wait needs besides its alert: the batch that last looked at its order.
+WAIT_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("as_of", T.LongType())])
+TOUCHED_SCHEMA = T.StructType([T.StructField("orderId", T.LongType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("reached", T.TimestampType())])
+
+
+def start_alerts(
+    stream: DataFrame, root: str, checkpoint: str, wait_seconds: int = 600, buckets: int = 64, **options
+) -> StreamingQuery:
+    """Alert when a customer has waited ``wait_seconds`` for a courier.
+
+    The clock of the stream is the latest send time seen, or the publish time
+    where a device's clock was ahead of the broker. A batch recomputes the open
+    waits of the orders it has messages of; those of other orders are carried
+    over. A wait becomes an alert in the batch in which the clock reaches its
+    end, also if its order stays silent; until then it is pending.
+
+    A late message can answer a wait, or split it, after its alert. All alerts of
+    an order are therefore written anew whenever it has messages, and only those
+    ``as_of`` its latest batch count.
+
+    Messages are stored by (epoch, order bucket); a batch reads back the buckets
+    it touches. Pending waits are few: those of the last minutes.
+    """
+    spark = stream.sparkSession
     needed = T.StructType([MESSAGE_SCHEMA[c] for c in ("orderId", "messageSentTime", "senderAppType")])
-    return _start_per_order(
-        stream, root, checkpoint, lambda m: conversation.unanswered_waits(m, wait_seconds), needed, ALERT_SCHEMA, **options
-    )
+    store = BucketStore(spark, f"{root}/messages", needed, buckets)
+    store.init()
+    for name, schema in (("alerts", WAIT_SCHEMA), ("pending", WAIT_SCHEMA), ("touched", TOUCHED_SCHEMA), ("clock", CLOCK_SCHEMA)):
+        init_epochs(spark, f"{root}/{name}", schema)
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        classified = ingest.classify_feed(batch).where("_to_message")
+        seen = store.bucket_of(classified.select(*needed.fieldNames(), "publishTime")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write(seen.drop("publishTime"), epoch)
+            latest = seen.agg(F.max(F.least("messageSentTime", "publishTime")).alias("reached"))
+            touched_buckets = [r[BUCKET] for r in seen.select(BUCKET).distinct().collect()]
+            touched = seen.select("orderId").distinct()
+            write_epoch(touched, f"{root}/touched", epoch)
+        finally:
+            seen.unpersist()
+        before = lambda name, schema: read_epochs(spark, f"{root}/{name}", schema).where(F.col(EPOCH) == epoch - 1).drop(EPOCH)
+        write_epoch(before("clock", CLOCK_SCHEMA).union(latest).agg(F.max("reached").alias("reached")), f"{root}/clock", epoch)
+        clock = read_epochs(spark, f"{root}/clock", CLOCK_SCHEMA).where(F.col(EPOCH) == epoch).select(F.unix_micros("reached")).first()[0]
+
+        landed = spark.read.schema(store.stored).parquet(store.root)
+        nearby = landed.where((F.col(EPOCH) <= epoch) & F.col(BUCKET).isin(touched_buckets))
+        now = read_epochs(spark, f"{root}/touched", TOUCHED_SCHEMA).where(F.col(EPOCH) == epoch).select("orderId")
+        history = nearby.join(now, "orderId", "left_semi").select(*needed.fieldNames())
+        fresh = conversation.unanswered_waits(history, wait_seconds).withColumn("as_of", F.lit(epoch).cast("bigint"))
+        carried = before("pending", WAIT_SCHEMA).join(now, "orderId", "left_anti")
+        waits = carried.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        due = F.unix_micros("waiting_since") + wait_seconds * 1_000_000 <= F.lit(clock).cast("bigint")
+        try:
+            write_epoch(waits.where(due), f"{root}/alerts", epoch)
+            write_epoch(waits.where(~F.coalesce(due, F.lit(False))), f"{root}/pending", epoch)
+        finally:
+            waits.unpersist()
+
+    return start(_feed_columns(stream), sink, checkpoint, **options)
 
 
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_per_order(spark, root, ALERT_SCHEMA)
+def read_alerts(spark: SparkSession, root: str, ended: bool = False) -> DataFrame:
+    """The alerts raised so far and still true; all unanswered waits once the input has ``ended``."""
+    newest = read_epochs(spark, f"{root}/touched", TOUCHED_SCHEMA).groupBy("orderId").agg(F.max(EPOCH).alias("as_of"))
+    rows = read_epochs(spark, f"{root}/alerts", WAIT_SCHEMA)
+    if ended:
+        pending = read_epochs(spark, f"{root}/pending", WAIT_SCHEMA)
+        last = read_epochs(spark, f"{root}/clock", CLOCK_SCHEMA).agg(F.max(EPOCH)).first()[0]
+        rows = rows.unionByName(pending.where(F.col(EPOCH) == F.lit(last)))
+    return rows.join(newest, ["orderId", "as_of"]).select(*ALERT_SCHEMA.fieldNames())

@@ -100,7 +100,7 @@ def test_windows_rate_bursts_alerts_equal_batch(spark, odd_dir):
         (jobs.start_message_windows, jobs.read_message_windows, batch.message_windows),
         (jobs.start_publish_rate, jobs.read_publish_rate, batch.publish_rate),
         (jobs.start_bursts, jobs.read_bursts, batch.feed_chat_bursts),
-        (jobs.start_alerts, jobs.read_alerts, batch.feed_unanswered_waits),
+        (jobs.start_alerts, lambda s, r: jobs.read_alerts(s, r, ended=True), batch.feed_unanswered_waits),
         (jobs.start_dedup, jobs.read_dedup, batch.dedup_redeliveries),
     ]
     for start_query, read, reference in checks:
