@@ -11,13 +11,15 @@ position in 180 is ever a sample, so few suffixes take part:
 2. What remains are the edges of repeats. There, every string gets a name of
    its own and is compared with those around equal samples. Contexts that occur
    several times are represented by one. Strings around a sample with many
-   contexts are dealt out by name, and each task first compares its own, so a
-   line that most documents have is spread over all tasks.
+   contexts are dealt out by their distance to the sample, which equal strings
+   share, so that neighbours stay together and a line that most documents have
+   is spread over all tasks. Each task first compares its own strings.
 
 Defined cases: a null or empty text has no bytes; texts shorter than
 ``length`` stay as they are; repeated rows are copies of each other, so all
-their long strings go; rows that repeat an id must repeat its text; ids are
-integers; other columns are kept. What is kept of a text can begin or end
+their long strings go; rows that repeat an id must repeat its text; rows without an
+id are compared with nothing and stay whole; ids are integers; other columns are
+kept. What is kept of a text can begin or end
 inside a character, so it is given as binary.
 """
 
@@ -36,8 +38,8 @@ from chatledger.llm.textbytes import Texts, byte_hashes, mix, runs, text_slices
 REPEAT_BYTES = 400
 SAMPLE_BYTES = 32
 NAME_BYTES = 8
-# Contexts of a sample whose strings are compared in one group.
-GROUP_CONTEXTS = 256
+# Contexts of a sample whose strings are compared in one group, about 3 MB of names.
+GROUP_CONTEXTS = 1024
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 # Low bits that hold a position while sample hashes are compared.
 _PLACE_BITS = np.uint64(31)
@@ -109,8 +111,11 @@ def _edges(docs: DataFrame, open_contexts: DataFrame, length: int) -> DataFrame:
                 at = start + texts.offsets[doc[row]]
                 # The distance to the sample is part of the name.
                 names = byte_hashes(texts.data).ranges(at, at + length) + (place[row] - start).astype(np.uint64)
-                parts = (kinds // GROUP_CONTEXTS + 1).astype(np.uint64)
-                group = sample.view(np.uint64)[row] + mix(names % parts[row])
+                # Parts are ranges of distances; where these run out, names divide them further.
+                parts, distances = kinds // GROUP_CONTEXTS + 1, length - SAMPLE_BYTES + 1
+                ranges, by_name = np.minimum(parts, distances)[row], (-(-parts // distances)).astype(np.uint64)[row]
+                part = ((place[row] - start) * ranges // distances).astype(np.uint64) * by_name + names % by_name
+                group = sample.view(np.uint64)[row] + mix(part)
                 _, one, back, seen = np.unique(mix(names + mix(group)), return_index=True, return_inverse=True, return_counts=True)
                 # One of equal strings goes on to meet those of other tasks.
                 one.sort()
@@ -157,6 +162,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, doc_id: s
     prepare_session(docs.sparkSession)
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ADDED])
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    plain = plain.where("doc_id is not null")
     found = staged(_sampled(plain, length), "samples")
     contexts = found.groupBy("sample", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "from", "to", "place")).alias("one")

@@ -16,7 +16,8 @@ it also starts in a document with a smaller id.
 Defined cases: a null or empty text has no words and keeps nothing; texts
 shorter than a window stay as they are; of exact copies the one with the
 smallest id stays; rows that repeat an id must repeat its text, and are
-treated alike; ids are integers; other columns are kept.
+treated alike; rows without an id are compared with nothing and stay whole; ids
+are integers; other columns are kept.
 """
 
 from __future__ import annotations
@@ -252,6 +253,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, rounds: int = RO
     prepare_session(docs.sparkSession)
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ADDED])
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    plain = plain.where("doc_id is not null")
     copied = copies(plain)
     # A copy's windows all start in the first of its kind, which stands for the others.
     found = _repeated(_filed(plain.join(copied, "doc_id", "left_anti"), window, rounds))

@@ -2,7 +2,9 @@
 
 FP-growth finds combinations of URL tokens (host labels, path words, query
 keys) that occur with a label often enough and almost always with the same
-one. A rule that a shorter rule already covers at equal confidence is dropped.
+one. Tokens that always occur together, like the words of a URL template, are
+merged into one first: they tell the same, and their combinations would be
+endless. A rule that a shorter rule already covers at equal confidence is dropped.
 Rules are found for a URL by an inverted index: each rule is filed under its
 rarest token, so a URL meets only rules filed under one of its own tokens.
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.llm.staging import staged
@@ -71,6 +73,36 @@ def url_tokens(url: Column) -> Column:
     )
 
 
+def token_classes(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Frequent tokens (``token``), each with the first of those in exactly the same rows (``item``).
+
+    There are at most as many as a row has tokens on average, divided by ``min_support``.
+    """
+    rows = staged(labelled.select("tokens", F.monotonically_increasing_id().alias("row")), "token_rows")
+    # Two independent 64-bit sums of its rows stand for where a token occurs.
+    found = (
+        rows.select("row", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), F.hash("row"), "row")).alias("y"))
+        .where(F.col("n") >= min_support * rows.count())
+    )
+    same = Window.partitionBy("n", "x", "y")
+    return staged(found.select("token", F.min("token").over(same).alias("item")), "token_classes")
+
+
+def in_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with the classes of their ``tokens`` instead; tokens without a class go."""
+    kept = [c for c in rows.columns if c != "tokens"]
+    keyed = rows.withColumn("row", F.monotonically_increasing_id())
+    found = (
+        keyed.select("row", *kept, F.explode_outer("tokens").alias("token"))
+        .join(classes, "token", "left")
+        .groupBy("row", *kept)
+        .agg(F.array_sort(F.collect_set("item")).alias("tokens"))  # no more than the URL's tokens
+    )
+    return found.drop("row")
+
+
 def _covered_by(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of ``sets`` (tokens, ...) with each rule whose tokens it holds all."""
     return (
@@ -117,9 +149,9 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     return staged(rules.join(covered, ["rule_tokens", "rule_label"], "left_anti"), "kept_rules")
 
 
-def mined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def mined_verdicts(urls: DataFrame, rules: DataFrame, classes: DataFrame) -> DataFrame:
     """For each distinct ``url`` that a rule covers, the label of its surest rule."""
-    sets = urls.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
+    sets = in_classes(urls.select("url").distinct().withColumn("tokens", url_tokens(F.col("url"))), classes)
     rank = F.struct("confidence", "support", F.size("rule_tokens"), "rule_tokens", "rule_label")
     return _covered_by(sets, rules).groupBy("url").agg(F.max_by("rule_label", rank).alias("mined"))
 
@@ -137,9 +169,11 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], url
         "rule", fixed_rule(F.col("host"), F.col("path"), [*block, *allow])
     ).withColumn("fixed", F.when(blocked, "block").when(F.col("rule").isNotNull(), "allow"))
     known = judged.where("fixed is not null")
-    rules = mine_rules(known.select(url_tokens(F.col(url)).alias("tokens"), F.col("fixed").alias("label")), min_support, min_confidence)
+    labelled = known.select(url_tokens(F.col(url)).alias("tokens"), F.col("fixed").alias("label"))
+    classes = token_classes(labelled, min_support)
+    rules = mine_rules(in_classes(labelled, classes), min_support, min_confidence)
     open_urls = judged.where(F.col("fixed").isNull() & F.col(url).isNotNull()).select(F.col(url).alias("url"))
-    mined = staged(mined_verdicts(open_urls, rules).withColumnRenamed("url", "__url"), "verdicts")
+    mined = staged(mined_verdicts(open_urls, rules, classes).withColumnRenamed("url", "__url"), "verdicts")
     return (
         judged.join(mined, F.col(url) == F.col("__url"), "left")
         .withColumn("verdict", F.coalesce("fixed", "mined", F.lit(DEFAULT_VERDICT)))

@@ -128,6 +128,29 @@ def test_spanning_forest_connects_with_the_fewest_closest_edges():
     assert chosen.tolist() == [False, True, True, True, False]
 
 
+def test_rows_without_an_id_stay_whole(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text)], "doc_id long, text string")
+    assert sorted((r.doc_id or 9, r.n_removed) for r in recompression.remove_repeats(docs).collect()) == [(1, 0), (2, 100), (9, 0), (9, 0)]
+    size = len(text)
+    assert sorted((r.doc_id or 9, r.n_removed) for r in bytespans.remove_repeated_bytes(docs).collect()) == [(1, size), (2, size), (9, 0), (9, 0)]
+
+
+def test_strings_around_one_common_sample(spark, monkeypatch):
+    # Every string of a crowded sample is still compared with its equals, however finely the sample is split.
+    draw = np.random.default_rng(9)
+    line = "the same line stands in all of these texts "
+    own = lambda: "".join(draw.choice(list("abcdefgh"), 60))
+    sides = [own() for _ in range(12)]
+    texts = [draw.choice(sides) + line + draw.choice(sides) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    seen = Counter(t[j : j + 100] for t in texts for j in range(len(t) - 99))
+    want = {i: len({k for j in range(len(t) - 99) if seen[t[j : j + 100]] > 1 for k in range(j, j + 100)}) for i, t in enumerate(texts)}
+    for contexts in (1024, 8, 0.1):
+        monkeypatch.setattr(bytespans, "GROUP_CONTEXTS", contexts)
+        assert {r.doc_id: r.n_removed for r in bytespans.remove_repeated_bytes(docs, 100).collect()} == want
+
+
 def test_empty_tables(made_docs):
     none = made_docs.limit(0)
     assert recompression.remove_repeats(none).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import base64
 import hashlib
 
@@ -83,6 +85,44 @@ def test_mined_rules_find_the_telling_tokens(spark):
     assert {(tuple(r.rule_tokens), r.rule_label) for r in rules} == {(("path:casino",), "block"), (("path:news",), "allow")}
 
 
+def mined_by_hand(labelled: list[tuple[set, str]], url: set, support: float = 0.005, confidence: float = 0.9) -> str:
+    """The label of the surest rule among all combinations of a URL's tokens."""
+    best = (0, 0), "allow"
+    for size in range(1, len(url) + 1):
+        for tokens in combinations(sorted(url), size):
+            labels = [label for held, label in labelled if held.issuperset(tokens)]
+            for label in set(labels):
+                n = labels.count(label)
+                if n >= support * len(labelled) and n >= confidence * len(labels):
+                    best = max(best, ((n / len(labels), n), label))
+    return best[1]
+
+
+def test_mined_verdicts_equal_all_combinations(spark):
+    draw = np.random.default_rng(6)
+    words = ["casino", "shop", "news", "page", "item", "win"]
+    rows = []
+    for i in range(160):
+        path = [w for w in words if draw.random() < 0.45]
+        bad = "casino" in path or {"shop", "win"} <= set(path)
+        host = draw.choice(["open.org", "open.org", "a.net" if bad else "example.net"])
+        rows.append((i, f"https://{host}/{'en/' if host == 'example.net' else ''}{'/'.join(path)}"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    judged = urlrules.judge_urls(pages, ("net/",), ("example.net/en/",)).withColumn("tokens", urlrules.url_tokens(F.col("url"))).collect()
+    labelled = [({*r.tokens}, r.verdict) for r in judged if r.rule]
+    mined = {r.page_id: r.verdict for r in judged if not r.rule}
+    assert mined == {r.page_id: mined_by_hand(labelled, {*r.tokens}) for r in judged if not r.rule}
+    assert {*mined.values()} == {"allow", "block"}
+
+
+def test_a_long_url_in_a_small_table_is_mined_in_time(spark):
+    # Made-up addresses; every combination of forty words would be a rule.
+    words = "/".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    pages = [(1, f"https://a.net/{words}"), (2, "https://example.net/en/x"), (3, f"https://open.org/{words}"), (4, "https://open.org/y")]
+    judged = urlrules.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), ("net/",), ("example.net/en/",))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = np.random.default_rng(4)
     words = ["".join(draw.choice(list("abcdefghij"), 5)) for _ in range(200)]
