@@ -45,8 +45,9 @@ SIMILAR_PERCENT = 80
 COUNTERS = 1 << 22
 COUNTER_SLICES = 64
 BLOCK_NODES = 1024
-# At least this many buckets a member. More would only tell sets apart that are just below the threshold.
-BITS_PER_SHINGLE = 1
+# At least this many buckets a member. With few, members that share a bucket hide that sets differ; large groups
+# whose members are just below the threshold then give most of their pairs.
+BITS_PER_SHINGLE = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
