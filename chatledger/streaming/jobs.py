@@ -38,6 +38,7 @@ from chatledger.schema import (
     REJECT_SCHEMA,
     SUMMARY_COLUMNS,
 )
+from chatledger.session import spread
 from chatledger.streaming import compaction
 from chatledger.streaming.common import (
     EPOCH,
@@ -68,6 +69,11 @@ def _feed_columns(stream: DataFrame) -> DataFrame:
     return stream.select(*cols)
 
 
+def _routed(batch: DataFrame) -> DataFrame:
+    """A micro-batch, parsed and classified on all cores, without the parsed map that no sink needs."""
+    return ingest.classify_feed(spread(batch)).drop("_m")
+
+
 def start_ingest(stream: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
     """Route each micro-batch into ``root/messages``, ``root/orders``, ``root/rejects``."""
     spark = stream.sparkSession
@@ -75,7 +81,7 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, **options) -> St
         init_epochs(spark, f"{root}/{name}", schema)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        classified = ingest.classify_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _routed(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(ingest.messages_of(classified), f"{root}/messages", epoch)
             write_epoch(ingest.orders_of(classified), f"{root}/orders", epoch)
@@ -348,7 +354,7 @@ def start_summary_upsert(stream: DataFrame, table: SummaryTable, checkpoint: str
     """Upsert each micro-batch of the feed into ``table``."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        classified = ingest.classify_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _routed(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.upsert(ingest.messages_of(classified), ingest.orders_of(classified), epoch)
         finally:
@@ -489,7 +495,7 @@ def start_bursts(
 
     def sink(batch: DataFrame, epoch: int) -> None:
         messages = (
-            ingest.messages_of(ingest.classify_feed(batch))
+            ingest.messages_of(_routed(batch))
             .where(F.col("messageSentTime").isNotNull())
             .select("orderId", "messageSentTime")
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -545,7 +551,8 @@ def start_alerts(
         init_epochs(spark, f"{root}/{name}", schema)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        classified = ingest.classify_feed(batch).where("_to_message")
+        before = lambda name, schema: read_epochs(spark, f"{root}/{name}", schema).where(F.col(EPOCH) == epoch - 1).drop(EPOCH)
+        classified = _routed(batch).where("_to_message")
         seen = store.bucket_of(classified.select(*needed.fieldNames(), "publishTime")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.write(seen.drop("publishTime"), epoch)
@@ -555,7 +562,6 @@ def start_alerts(
             write_epoch(touched, f"{root}/touched", epoch)
         finally:
             seen.unpersist()
-        before = lambda name, schema: read_epochs(spark, f"{root}/{name}", schema).where(F.col(EPOCH) == epoch - 1).drop(EPOCH)
         write_epoch(before("clock", CLOCK_SCHEMA).union(latest).agg(F.max("reached").alias("reached")), f"{root}/clock", epoch)
         clock = read_epochs(spark, f"{root}/clock", CLOCK_SCHEMA).where(F.col(EPOCH) == epoch).select(F.unix_micros("reached")).first()[0]
 

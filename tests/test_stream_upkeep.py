@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatledger.operators import summary
 from chatledger.plans import batch
 from chatledger.schema import FEED_SCHEMA
-from chatledger.session import run_folder
+from chatledger.session import run_folder, spread
 from chatledger.sources.tables import read_feed
 from chatledger.streaming import compaction, jobs
 from chatledger.streaming.common import feed_stream
@@ -48,6 +48,14 @@ def test_alerts_wait_until_they_are_due(spark):
     assert [(r.orderId, r.customer_messages) for r in ended] == [(4, 1)]
 
 
+def test_a_batch_in_one_row_group_is_dealt_to_all_cores(spark):
+    root = run_folder(spark, "t-spread")
+    spark.range(1000).coalesce(1).write.parquet(root)
+    dealt = spread(spark.read.parquet(root)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) >= spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in dealt) <= 2 * 1000 / len(dealt)
+
+
 def halves(spark, folder, root):
     feed = read_feed(spark, folder)
     for half in (0, 1):
