@@ -179,11 +179,12 @@ def write_versions(df: DataFrame, root: str, epoch: int, buckets: list[int] | No
 
     With ``buckets`` given, the manifest records that version ``epoch`` now
     holds the complete rows of those buckets (an empty bucket included), so
-    readers can go straight to the newest partitions.
+    readers can go straight to the newest partitions. A large bucket is
+    written by several tasks.
     """
     (
         df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EPOCH, BUCKET)
