@@ -81,7 +81,10 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, **options) -> St
         init_epochs(spark, f"{root}/{name}", schema)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        classified = _routed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Only rejected rows are written with their payload.
+        payload = F.when(ingest.rejected(), F.col("payload")).alias("payload")
+        routed = _routed(batch)
+        classified = routed.select(*[payload if c == "payload" else c for c in routed.columns]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(ingest.messages_of(classified), f"{root}/messages", epoch)
             write_epoch(ingest.orders_of(classified), f"{root}/orders", epoch)
