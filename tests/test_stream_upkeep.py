@@ -56,6 +56,21 @@ def test_a_batch_in_one_row_group_is_dealt_to_all_cores(spark):
     assert max(r["count"] for r in dealt) <= 2 * 1000 / len(dealt)
 
 
+def test_alerts_read_each_batch_once(spark):
+    root = run_folder(spark, "t-once")
+    spark.createDataFrame([message(n, "Customer iOS", n) for n in range(20)], FEED_SCHEMA).write.parquet(f"{root}/landing")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(payload):
+        read.add(1)
+        return payload
+
+    stream = feed_stream(spark, f"{root}/landing").withColumn("payload", counted.asNondeterministic()("payload"))
+    jobs.start_alerts(stream, f"{root}/out", f"{root}/ckpt", buckets=2).awaitTermination()
+    assert read.value == 20
+
+
 def halves(spark, folder, root):
     feed = read_feed(spark, folder)
     for half in (0, 1):
