@@ -11,7 +11,9 @@ of the remaining pairs are intersected:
 3. Nodes that share such an n-gram are compared in blocks of bounded size. Each
    node carries a bitmap of the parities of its n-grams' hash buckets; where two
    bitmaps differ, the sets differ, so pairs over the bound that follows from
-   their sizes are discarded.
+   their sizes are discarded. The more texts there are, the more of them share an
+   n-gram by chance. A short bitmap tells most of these apart, so only nodes that
+   may have a similar one in their block bring the long bitmap there.
 4. Overlaps of the remaining pairs are counted exactly on the whole sets.
 
 Blocks first give only as many pairs as connect all their nodes, the closest
@@ -48,6 +50,10 @@ BLOCK_NODES = 1024
 # At least this many buckets a member. With few, members that share a bucket hide that sets differ; large groups
 # whose members are just below the threshold then give most of their pairs.
 BITS_PER_SHINGLE = 8
+# Enough to tell unrelated sets apart.
+OUTLINE_BITS_PER_SHINGLE = 1
+# Hash values that tell every task which keys a join looks for; a few dozen MB at most.
+MARKS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -96,38 +102,39 @@ def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
     return levels.reshape(-1)
 
 
-def _parities(grams: np.ndarray) -> bytes:
-    """Bitmap of the hash buckets that hold an odd number of the set's members."""
-    buckets = 1 << max(6, int(BITS_PER_SHINGLE * len(grams) - 1).bit_length())
+def _parities(grams: np.ndarray, bits: int) -> bytes:
+    """Bitmap of the hash buckets, at least ``bits`` a member, that hold an odd number of the set's members."""
+    buckets = 1 << max(6, int(bits * len(grams) - 1).bit_length())
     odd = np.bincount((mix(grams) % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size, name (equal for equal sets), parities and rarest members."""
+    """Per document its set's size, name (equal for equal sets), parities in a long and a short bitmap, and rarest members."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs.select("text"), words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
-                sizes, nodes, parities, rarest = [], [], [], []
+                sizes, nodes, parities, outlines, rarest = [], [], [], [], []
                 for grams in shingle_sets(texts, words):
                     size = len(grams)
                     order = np.argsort(levels.value[(grams % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                     sizes.append(size)
                     nodes.append(mix(grams).sum(dtype=np.uint64) + np.uint64(size))
-                    parities.append(_parities(grams) if size else b"")
+                    parities.append(_parities(grams, BITS_PER_SHINGLE) if size else b"")
+                    outlines.append(_parities(grams, OUTLINE_BITS_PER_SHINGLE) if size else b"")
                     rarest.append(grams[order[: (100 - percent) * size // 100 + 1]].view(np.int64))
                 ids = batch.column(0).slice(texts.first, texts.count)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                     pa.array(parities, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "parities", "rarest"],
+                     pa.array(parities, pa.binary()), pa.array(outlines, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "node", "parities", "outline", "rarest"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return staged(
-        docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, parities binary, rarest array<long>"), "sets"
+        docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, parities binary, outline binary, rarest array<long>"), "sets"
     )
 
 
@@ -165,6 +172,13 @@ def _still_apart(blocks: DataFrame, labels: DataFrame) -> DataFrame:
     return blocks.join(seen.where("first < last").select(*keys), keys, "left_semi")
 
 
+def _sought(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in the only column of ``wanted``, so that fewer are shuffled."""
+    mark = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS)).cast("int")
+    marks = wanted.select(mark(wanted.columns[0]).alias("mark")).distinct()
+    return rows.join(F.broadcast(marks), mark(key) == F.col("mark"), "left_semi")
+
+
 class _Overlaps:
     """Bounds on the overlap of any two of some nodes, from their sizes and parities."""
 
@@ -219,39 +233,62 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, apart: np.ndarray, count: int)
         tree = parent[tree]
 
 
-def _candidates(blocks: DataFrame, nodes: DataFrame, percent: int, forest: bool) -> DataFrame:
-    """Pairs of nodes that can be similar; if ``forest``, of each block only as many as connect the same nodes.
+def _possible_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block that can be similar, and how far apart they are at least.
 
     Nodes with equal ``label`` are known to be connected and are not compared.
     """
+    gram, low, high, side, label, sizes = (table[c].to_numpy() for c in ("gram", "low", "high", "side", "label", "n_shingles"))
+    overlaps = _Overlaps(sizes, table["parities"].to_pylist(), percent)
+    new = np.concatenate([[True], (gram[1:] != gram[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
+    ends = np.append(np.flatnonzero(new)[1:], len(gram))[np.cumsum(new) - 1]
+    a, shift = np.arange(len(gram)), 0
+    while len(a):
+        shift += 1
+        a = a[a + shift < ends[a]]
+        b = a + shift
+        # Nodes of one side meet in that side's own block.
+        meet = (label[a] != label[b]) & ((side[a] != side[b]) | (low[a] == high[a]))
+        x, y = a[meet], b[meet]
+        good, apart = overlaps.possible(x, y)
+        yield x[good], y[good], apart[good]
+
+
+def _gathered(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The blocks with what ``nodes`` tells of their nodes, each block's rows side by side."""
+    keys = ["gram", "low", "high"]
+    rows = blocks.join(nodes, "node").select(*keys, "side", "node", "label", "n_shingles", "parities")
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "node")
+
+
+def _with_partners(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``blocks`` whose node can be similar to another one of its block."""
+    kept = list(blocks.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 3):
+            found = np.zeros(len(table), bool)
+            for x, y, _ in _possible_pairs(table, percent):
+                found[x] = found[y] = True
+            yield from table.select(kept).filter(pa.array(found)).to_batches()
+
+    return staged(_gathered(blocks, nodes).mapInArrow(run, blocks.schema), "partners")
+
+
+def _candidates(blocks: DataFrame, nodes: DataFrame, percent: int, forest: bool) -> DataFrame:
+    """Pairs of nodes that can be similar; if ``forest``, of each block only as many as connect the same nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 3):
-            gram, low, high, side, node, label, sizes = (table.column(i).to_numpy() for i in range(7))
-            overlaps = _Overlaps(sizes, table.column(7).to_pylist(), percent)
-            new = np.concatenate([[True], (gram[1:] != gram[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
-            ends = np.append(np.flatnonzero(new)[1:], len(gram))[np.cumsum(new) - 1]
-            a, shift, found = np.arange(len(gram)), 0, []
-            while len(a):
-                shift += 1
-                a = a[a + shift < ends[a]]
-                b = a + shift
-                # Nodes of one side meet in that side's own block.
-                meet = (label[a] != label[b]) & ((side[a] != side[b]) | (low[a] == high[a]))
-                x, y = a[meet], b[meet]
-                good, apart = overlaps.possible(x, y)
-                found.append((x[good], y[good], apart[good]))
-            x, y, apart = map(np.concatenate, zip(*found))
+            node = table["node"].to_numpy()
+            x, y, apart = map(np.concatenate, zip(*_possible_pairs(table, percent)))
             if forest:
-                chosen = spanning_forest(x, y, apart, len(gram))
+                chosen = spanning_forest(x, y, apart, len(node))
                 x, y = x[chosen], y[chosen]
             pairs = np.unique(np.sort(np.stack([node[x], node[y]], 1), 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    rows = blocks.join(nodes, "node").select("gram", "low", "high", "side", "node", "label", "n_shingles", "parities")
-    keys = ["gram", "low", "high"]
-    pairs = rows.repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "node").mapInArrow(run, "a long, b long")
-    return staged(pairs.distinct(), "candidates")
+    return staged(_gathered(blocks, nodes).mapInArrow(run, "a long, b long").distinct(), "candidates")
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -267,7 +304,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = staged(wanted.join(nodes.select("node", "sample_id"), "node"), "wanted")
-    texts = docs.join(wanted, F.col("doc_id") == F.col("sample_id")).select("node", "text")
+    texts = _sought(docs, "doc_id", wanted.select("sample_id"))
+    texts = texts.join(wanted, F.col("doc_id") == F.col("sample_id")).select("node", "text")
     sets = staged(texts.mapInArrow(run, "node long, grams array<long>"), "grams")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"
@@ -295,8 +333,11 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     described = staged(
         sets.where("n_shingles > 0").withColumn("sample_id", F.col("doc_id")).drop("doc_id").dropDuplicates(["node"]), "nodes"
     )
-    blocks = _blocks(described.select("node", "rarest"))
-    nodes = described.drop("rarest")
+    shared = _blocks(described.select("node", "rarest"))
+    outlines = described.select("node", F.col("node").alias("label"), "n_shingles", F.col("outline").alias("parities"))
+    blocks = _with_partners(shared, outlines, percent)
+    nodes = staged(_sought(described.drop("rarest", "outline"), "node", blocks.select("node")), "close_nodes")
+    discard(shared, described)
     first = _linked(_candidates(blocks, nodes.withColumn("label", F.col("node")), percent, forest=True), nodes, docs, words, percent)
     components = staged(_components(first), "components")
     labelled = nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -310,6 +351,6 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
         ),
         "placed",
     )
-    discard(sets, described, blocks)
+    discard(sets, nodes, blocks)
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

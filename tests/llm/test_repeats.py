@@ -122,6 +122,25 @@ def test_groups_whose_nodes_have_equal_short_hashes_stay_apart(spark):
     assert met == {frozenset((-1, twins.a)), frozenset((-1, twins.b))}
 
 
+def test_texts_that_share_an_ngram_by_chance_bring_no_long_bitmaps(spark, monkeypatch):
+    # Made-up texts: every two neighbours share one passage of five words, and only the last two are similar.
+    shared = lambda i: " ".join(f"s{i}x{j}" for j in range(5))
+    texts = [f"{shared(i)} {' '.join(f'w{i}x{j}' for j in range(300))} {shared(i + 1)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " more"])), "doc_id long, text string").repartition(3)
+    # All n-grams count as rare, so that every one of them is compared.
+    described = jaccard._described
+    monkeypatch.setattr(jaccard, "_described", lambda docs, words, percent: described(docs, words, 0).checkpoint())
+    monkeypatch.setattr(jaccard, "discard", lambda *frames: None)
+    moved = []
+    partition = type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda self, *by: moved.append(self) or partition(self, *by))
+    groups = {r.doc_id: r.component_id for r in jaccard.similar_groups(docs).collect()}
+    assert groups == {i: min(i, 59) for i in range(61)}
+    long = 300 * jaccard.BITS_PER_SHINGLE // 8
+    nodes = [rows.where(F.length("parities") >= long).select("node").distinct().count() for rows in moved if "parities" in rows.columns]
+    assert max(nodes) == 2
+
+
 def test_spanning_forest_connects_with_the_fewest_closest_edges():
     a, b = np.array([0, 1, 0, 3, 0]), np.array([1, 2, 2, 4, 1])
     chosen = jaccard.spanning_forest(a, b, np.array([5, 1, 2, 9, 5]), 6)
