summary_upsert_table: write the summary from cached states

Symptom: Loading the table aggregated the landed history twice, and each batch read and merged the stored states of its buckets twice.
Evidence: Plans of the summary writes scanned the history and the state folders again although the states were cached: Spark drops what it has cached from a folder once that folder is written to.
Fix: Cache both states in the first load too, and write the summary before the states.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3868 -> 2572 s, shuffle 12.64 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 21.64 -> 11.20 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 18326 -> 11681 s, shuffle 76.24 -> 55.99 GB, spill 0.38 -> 0.00 GB, read 139.33 -> 69.89 GB, longest task 57 -> 49 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3249 -> 3004 s, shuffle 12.35 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 21.42 -> 10.89 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -294,12 +294,25 @@ class SummaryTable:
 
     def seed(self, messages: DataFrame, orders: DataFrame) -> None:
         """Initial load from landed history as version -1 of every bucket."""
-        msg = summary.message_aggregates(messages).withColumn(BUCKET, _bucket(self.buckets))
-        city = summary.order_copies(orders).withColumn(BUCKET, _bucket(self.buckets))
         every = list(range(self.buckets))
-        self._write(msg, "message_state", -1, every)
-        self._write(city, "city_state", -1, every)
-        self._write(self._finish(msg, city), "summary", -1, every)
+        self._write_all(summary.message_aggregates(messages), summary.order_copies(orders), -1, every)
+
+    def _write_all(self, msg: DataFrame, city: DataFrame, epoch: int, buckets: list[int]) -> None:
+        """Write both states of ``buckets``, and the summary made from them, as version ``epoch``.
+
+        The summary is written first. Spark drops what it has cached from a folder
+        once that folder is written to, and a batch merges its rows with the states
+        stored there: after a state's write, the summary would compute it again.
+        """
+        msg = msg.withColumn(BUCKET, _bucket(self.buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        city = city.withColumn(BUCKET, _bucket(self.buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(self._finish(msg, city), "summary", epoch, buckets)
+            self._write(msg, "message_state", epoch, buckets)
+            self._write(city, "city_state", epoch, buckets)
+        finally:
+            msg.unpersist()
+            city.unpersist()
 
     def _finish(self, msg: DataFrame, city: DataFrame) -> DataFrame:
         return summary.finish(msg.drop(BUCKET).join(city.drop(BUCKET), "orderId")).select(
@@ -318,19 +331,9 @@ class SummaryTable:
             keep = F.col(BUCKET).isin(touched_list)
             cur_msg = self._current("message_state", epoch).where(keep)
             cur_city = self._current("city_state", epoch).where(keep)
-            msg = summary.merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET))).withColumn(
-                BUCKET, _bucket(self.buckets)
-            )
-            city = summary.merge_order_copies(cur_city.drop(BUCKET).unionByName(bo.drop(BUCKET))).withColumn(
-                BUCKET, _bucket(self.buckets)
-            )
-            msg = msg.persist(StorageLevel.MEMORY_AND_DISK)
-            city = city.persist(StorageLevel.MEMORY_AND_DISK)
-            self._write(msg, "message_state", epoch, touched_list)
-            self._write(city, "city_state", epoch, touched_list)
-            self._write(self._finish(msg, city), "summary", epoch, touched_list)
-            msg.unpersist()
-            city.unpersist()
+            msg = summary.merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET)))
+            city = summary.merge_order_copies(cur_city.drop(BUCKET).unionByName(bo.drop(BUCKET)))
+            self._write_all(msg, city, epoch, touched_list)
         finally:
             touched.unpersist()
 

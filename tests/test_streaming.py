@@ -87,6 +87,33 @@ def test_upsert_retry_leaves_no_duplicates(spark, tiny_dir):
     )
 
 
+def _counted(spark):
+    """A function that puts a counter on the rows of a frame with order ids, and the counter."""
+    count = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def passed(order):
+        count.add(1)
+        return order
+
+    return lambda df: df.withColumn("orderId", passed.asNondeterministic()("orderId")), count
+
+
+def test_upsert_table_reads_history_and_stored_states_once(spark, tiny_dir, monkeypatch):
+    counted, read = _counted(spark)
+    messages, orders = read_messages(spark, tiny_dir), read_orders(spark, tiny_dir)
+    table = jobs.SummaryTable(spark, run_folder(spark, "t-read-once"), buckets=2)
+    table.seed(counted(messages), counted(orders))
+    seeded = read.value
+    assert seeded == messages.count() + orders.count()
+
+    current = table._current
+    stored = current("message_state").count() + current("city_state").count()
+    monkeypatch.setattr(table, "_current", lambda *args: counted(current(*args)))
+    table.upsert(messages, orders, 0)
+    assert read.value - seeded == stored
+
+
 def test_epoch_write_is_idempotent(spark, tiny_dir):
     root = run_folder(spark, "t-epoch")
     messages = read_messages(spark, tiny_dir)
