stream_unanswered_alerts: read and walk an order's history once

Symptom: Each batch read the stored messages of its orders twice, and sorted and numbered them twice.
Evidence: The plans scanned the message store once to look for very long chats and again to find the waits, and the join of waits with their answers ran the same windows on both sides.
Fix: Cache the history while a batch works on it. Find a wait and its answer in one aggregation instead of a join of the runs with themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2425 -> 1353 s, shuffle 3.00 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.70 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 807 -> 369 MB; at 6 GB of input CPU 9692 -> 5537 s, shuffle 20.63 -> 14.07 GB, spill 1.17 -> 0.26 GB, read 31.51 -> 36.46 GB, longest task 115 -> 75 s, peak JVM execution memory of a task 3397 -> 1879 MB; with hot keys, at 1 GB of input CPU 2200 -> 2094 s, shuffle 3.00 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.51 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 807 -> 369 MB.

@@ -575,16 +575,20 @@ def start_alerts(
         landed = spark.read.schema(store.stored).parquet(store.root)
         nearby = landed.where((F.col(EPOCH) <= epoch) & F.col(BUCKET).isin(touched_buckets))
         now = read_epochs(spark, f"{root}/touched", TOUCHED_SCHEMA).where(F.col(EPOCH) == epoch).select("orderId")
-        history = nearby.join(now, "orderId", "left_semi").select(*needed.fieldNames())
-        fresh = conversation.unanswered_waits(history, wait_seconds).withColumn("as_of", F.lit(epoch).cast("bigint"))
-        carried = before("pending", WAIT_SCHEMA).join(now, "orderId", "left_anti")
-        waits = carried.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        due = F.unix_micros("waiting_since") + wait_seconds * 1_000_000 <= F.lit(clock).cast("bigint")
+        # Read more than once: to find orders with very many messages, then to walk all of them.
+        history = nearby.join(now, "orderId", "left_semi").select(*needed.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_epoch(waits.where(due), f"{root}/alerts", epoch)
-            write_epoch(waits.where(~F.coalesce(due, F.lit(False))), f"{root}/pending", epoch)
+            fresh = conversation.unanswered_waits(history, wait_seconds).withColumn("as_of", F.lit(epoch).cast("bigint"))
+            carried = before("pending", WAIT_SCHEMA).join(now, "orderId", "left_anti")
+            waits = carried.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+            due = F.unix_micros("waiting_since") + wait_seconds * 1_000_000 <= F.lit(clock).cast("bigint")
+            try:
+                write_epoch(waits.where(due), f"{root}/alerts", epoch)
+                write_epoch(waits.where(~F.coalesce(due, F.lit(False))), f"{root}/pending", epoch)
+            finally:
+                waits.unpersist()
         finally:
-            waits.unpersist()
+            history.unpersist()
 
     return start(_feed_columns(stream), sink, checkpoint, **options)
 

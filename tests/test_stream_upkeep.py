@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from chatledger.operators import summary
+from chatledger.operators import conversation, summary
 from chatledger.plans import batch
 from chatledger.schema import FEED_SCHEMA
 from chatledger.session import run_folder, spread
@@ -71,6 +71,40 @@ def test_alerts_read_each_batch_once(spark):
     assert read.value == 20
 
 
+def test_alerts_keep_the_history_that_they_read_again(spark, monkeypatch):
+    root = run_folder(spark, "t-history")
+    spark.createDataFrame([message(n, "Customer iOS", n) for n in range(20)], FEED_SCHEMA).write.parquet(f"{root}/landing")
+    kept = []
+
+    def waits(history, *args, find=conversation.unanswered_waits):
+        kept.append(history.storageLevel.useMemory)
+        return find(history, *args)
+
+    monkeypatch.setattr(conversation, "unanswered_waits", waits)
+    jobs.start_alerts(feed_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt", buckets=2).awaitTermination()
+    assert kept == [True]
+    assert jobs.read_alerts(spark, f"{root}/out", ended=True).count() == 20
+
+
+def test_waits_are_found_in_one_walk(spark):
+    # Made-up chats: (order, sender, minutes after noon).
+    chats = [
+        (1, "Courier iOS", 0), (1, "Customer iOS", 1), (1, "Customer iOS", 2), (1, "Courier iOS", 11), (1, "Courier iOS", 12),
+        (1, "Customer iOS", 20), (1, "Customer iOS", 21), (1, "Courier iOS", 31), (1, "Customer iOS", 40),
+        (2, "Courier iOS", 5), (3, "Customer iOS", None), (3, "Customer Courier", 3), (4, "Customer iOS", 7), (4, "Customer iOS", 7),
+        (None, "Customer iOS", 1), (None, "Courier iOS", 2),
+    ]
+    rows = [(order, sender, None if minute is None else NOON + dt.timedelta(minutes=minute)) for order, sender, minute in chats]
+    messages = spark.createDataFrame(rows, "orderId long, senderAppType string, messageSentTime timestamp")
+    for chunk_rows in (1_000_000, 3):
+        found = conversation.unanswered_waits(messages, chunk_rows=chunk_rows)
+        minutes = F.expr("minute(waiting_since)")
+        got = {tuple(r) for r in found.select("orderId", minutes, "customer_messages").collect()}
+        assert got == {(1, 20, 2), (1, 40, 1), (4, 7, 2), (None, 1, 1)}
+    plan = conversation.unanswered_waits(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def halves(spark, folder, root):
     feed = read_feed(spark, folder)
     for half in (0, 1):
