compact_stream_tables: aggregate each batch of the summary once

Symptom: Each batch of the stored summary was aggregated twice, first only to learn which buckets its orders fall into.
Evidence: The plan that lists the buckets held both aggregations and their shuffles, and the merge with the stored states ran them again.
Fix: Take the buckets from the order ids of the rows, and cache the parsed batch without payloads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4207 -> 2986 s, shuffle 9.99 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 22.24 -> 13.04 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 17817 -> 12844 s, shuffle 60.38 -> 47.03 GB, spill 0.00 -> 0.00 GB, read 138.97 -> 73.76 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 4384 -> 2944 s, shuffle 9.99 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 12.83 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -321,21 +321,17 @@ class SummaryTable:
 
     def upsert(self, messages: DataFrame, orders: DataFrame, epoch: int) -> None:
         """Fold one batch of routed rows into the touched buckets."""
-        bm = summary.message_aggregates(messages).withColumn(BUCKET, _bucket(self.buckets))
-        bo = summary.order_copies(orders).withColumn(BUCKET, _bucket(self.buckets))
-        touched = bm.select(BUCKET).union(bo.select(BUCKET)).distinct().persist()
-        try:
-            touched_list = [r[BUCKET] for r in touched.collect()]
-            if not touched_list:
-                return
-            keep = F.col(BUCKET).isin(touched_list)
-            cur_msg = self._current("message_state", epoch).where(keep)
-            cur_city = self._current("city_state", epoch).where(keep)
-            msg = summary.merge_message_state(cur_msg.drop(BUCKET).unionByName(bm.drop(BUCKET)))
-            city = summary.merge_order_copies(cur_city.drop(BUCKET).unionByName(bo.drop(BUCKET)))
-            self._write_all(msg, city, epoch, touched_list)
-        finally:
-            touched.unpersist()
+        bucket = _bucket(self.buckets).alias(BUCKET)
+        rows = messages.select(bucket).union(orders.select(bucket))
+        touched = [r[BUCKET] for r in rows.distinct().collect()]
+        if not touched:
+            return
+        keep = F.col(BUCKET).isin(touched)
+        cur_msg = self._current("message_state", epoch).where(keep).drop(BUCKET)
+        cur_city = self._current("city_state", epoch).where(keep).drop(BUCKET)
+        msg = summary.merge_message_state(cur_msg.unionByName(summary.message_aggregates(messages)))
+        city = summary.merge_order_copies(cur_city.unionByName(summary.order_copies(orders)))
+        self._write_all(msg, city, epoch, touched)
 
     def compact(self, last: int, **options) -> None:
         """Merge the files of batches up to ``last`` and drop outdated versions."""
@@ -361,7 +357,9 @@ def start_summary_upsert(stream: DataFrame, table: SummaryTable, checkpoint: str
     """Upsert each micro-batch of the feed into ``table``."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        classified = _routed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Without the payload, which the summary doesn't need.
+        needed = [*MESSAGE_COLUMNS, "cityCode", "_to_message", "_to_order"]
+        classified = _routed(batch).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.upsert(ingest.messages_of(classified), ingest.orders_of(classified), epoch)
         finally:

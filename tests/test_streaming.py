@@ -114,6 +114,19 @@ def test_upsert_table_reads_history_and_stored_states_once(spark, tiny_dir, monk
     assert read.value - seeded == stored
 
 
+def test_upsert_table_sums_up_each_batch_once(spark, tiny_dir, monkeypatch):
+    counted, read = _counted(spark)
+    messages, orders = read_messages(spark, tiny_dir), read_orders(spark, tiny_dir)
+    table = jobs.SummaryTable(spark, run_folder(spark, "t-sum-once"), buckets=2)
+    table.init()
+    for name in ("message_aggregates", "order_copies"):
+        monkeypatch.setattr(summary, name, lambda rows, sum_up=getattr(summary, name): sum_up(counted(rows)))
+    table.upsert(messages, orders, 0)
+    assert read.value == messages.count() + orders.count()
+    table.upsert(messages.limit(0), orders.limit(0), 1)
+    assert_same_rows(spark_rows(table.read()), spark_rows(batch.conversation_summary(spark, tiny_dir)), "after an empty batch")
+
+
 def test_epoch_write_is_idempotent(spark, tiny_dir):
     root = run_folder(spark, "t-epoch")
     messages = read_messages(spark, tiny_dir)
